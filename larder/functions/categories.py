@@ -44,8 +44,6 @@ def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[CategoryRul
     for r in out:
         if r.match_kind not in MATCH_KINDS:
             raise ValueError(f"rule {r.rule_no}: unknown match_kind {r.match_kind!r}")
-        if r.match_kind in ("prefix", "contains") and r.keyword is None:
-            raise ValueError(f"rule {r.rule_no}: {r.match_kind} rule needs a keyword")
     return out
 
 
@@ -61,6 +59,8 @@ def classify_product(name: Column, rules: list[CategoryRule], key: Column | None
     for r in rules:
         if r.match_kind == "null":
             cond = name.isNull()
+        elif r.match_kind in ("prefix", "contains") and r.keyword is None:
+            continue  # a missing keyword matches no name
         elif r.match_kind == "prefix":
             cond = key.startswith(F.lit(r.keyword))
         elif r.match_kind == "contains":

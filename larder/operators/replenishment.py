@@ -91,7 +91,7 @@ def recent_consumption(periods: DataFrame, recent: DataFrame) -> DataFrame:
     rows = periods.join(recent.select("shop_code", "period_start"), ["shop_code", "period_start"], "left_semi")
     return rows.groupBy(*KEY).agg(
         F.avg("avg_daily_consumption").alias("avg_daily_consumption"),
-        F.avg("consumption_for_average").cast("double").alias("avg_period_consumption"),
+        F.avg(F.col("consumption_for_average").cast("double")).alias("avg_period_consumption"),
         F.sum("consumption_for_average").cast(QUANTITY_TYPE).alias("total_recent_consumption"),
         F.count_distinct("period_start").alias("periods_used"),
         F.sum("adjustment_count").cast("bigint").alias("adjustment_count_recent"),
@@ -126,7 +126,7 @@ def rolling_recent_consumption(periods: DataFrame, n: int = 4) -> DataFrame:
         F.explode("ends").alias("window_end"),
     ).where(F.col("window_end").isNotNull())
     return rows.groupBy("shop_code", F.col("window_end").alias("period_start"), "ingredient").agg(
-        F.avg("consumption_for_average").cast("double").alias("avg_period_consumption"),
+        F.avg(F.col("consumption_for_average").cast("double")).alias("avg_period_consumption"),
         F.avg("avg_daily_consumption").alias("avg_daily_consumption"),
         F.count(F.lit(1)).alias("periods_used"),
     )
