@@ -321,3 +321,29 @@ SELECT shop_code, ingredient, effective_stock, avg_daily_consumption,
        CASE WHEN avg_daily_consumption <> 0 THEN CAST(effective_stock AS DOUBLE) / avg_daily_consumption END AS days_of_cover
 FROM suggestion"""
 
+
+
+def _period_report_sql(period: str) -> str:
+    from larder.plans.sales_sql import PARSED
+
+    bucket = week if period == "week" else month
+    return f"""WITH {consumption_ctes(period)},
+{PARSED},
+period_sales AS (
+  SELECT shop_code, {bucket('date')} AS period_start, {dec('sum(COALESCE(qty_sold, 0))')} AS total_sold_qty,
+         CAST(count(DISTINCT {clean('product_name')}) AS BIGINT) AS product_count
+  FROM sales GROUP BY shop_code, {bucket('date')}),
+report AS (
+  SELECT p.shop_code, p.period_start, p.ingredient, p.estimated_consumption, p.consumption_for_average,
+         p.avg_daily_consumption, p.count_intervals, p.adjustment_count,
+         {dec('COALESCE(s.total_sold_qty, 0)')} AS total_sold_qty, CAST(COALESCE(s.product_count, 0) AS BIGINT) AS product_count
+  FROM periods p LEFT JOIN period_sales s ON s.shop_code = p.shop_code AND s.period_start = p.period_start)"""
+
+
+PERIOD_REPORT_SQL = _period_report_sql("week") + "\nSELECT * FROM report"
+
+PERIOD_REPORT_MONTHLY_SQL = _period_report_sql("month") + "\nSELECT * FROM report"
+
+ADJUSTMENT_ALERTS_SQL = _period_report_sql("week") + "\nSELECT * FROM report WHERE adjustment_count > 0"
+
+INVENTORY_PLANNING_RUN_SQL = ORDER_SUGGESTION_SQL
