@@ -40,7 +40,10 @@ SUGGESTION_COLUMNS = [
     "order_multiple",
 ]
 
-ZERO = F.lit(0).cast(QUANTITY_TYPE)
+
+
+def _zero():
+    return F.lit(0).cast(QUANTITY_TYPE)
 
 
 def latest_stock(counts: DataFrame) -> DataFrame:
@@ -141,11 +144,11 @@ def decide_orders(joined: DataFrame) -> DataFrame:
     """Fill missing measures and apply the order rule."""
     filled = joined.withColumns(
         {
-            "current_stock": F.coalesce(F.col("current_stock"), ZERO),
-            "pending_order_qty": F.coalesce(F.col("pending_order_qty"), ZERO),
+            "current_stock": F.coalesce(F.col("current_stock"), _zero()),
+            "pending_order_qty": F.coalesce(F.col("pending_order_qty"), _zero()),
             "avg_daily_consumption": F.coalesce(F.col("avg_daily_consumption"), F.lit(0.0)),
             "avg_period_consumption": F.coalesce(F.col("avg_period_consumption"), F.lit(0.0)),
-            "total_recent_consumption": F.coalesce(F.col("total_recent_consumption"), ZERO),
+            "total_recent_consumption": F.coalesce(F.col("total_recent_consumption"), _zero()),
             "periods_used": F.coalesce(F.col("periods_used"), F.lit(0)).cast("bigint"),
             "adjustment_count_recent": F.coalesce(F.col("adjustment_count_recent"), F.lit(0)).cast("bigint"),
             "order_multiple": F.coalesce(F.col("order_multiple"), F.lit(1)).cast(QUANTITY_TYPE),

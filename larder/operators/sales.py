@@ -15,12 +15,15 @@ from larder.functions.calendar import period_start
 from larder.functions.parse import QUANTITY_TYPE
 from larder.functions.text import clean_text
 
-ZERO = F.lit(0).cast(QUANTITY_TYPE)
+
+
+def _zero():
+    return F.lit(0).cast(QUANTITY_TYPE)
 
 
 def _qty_sum(col: str = "qty_sold"):
     """Sum of non-null quantities, 0 when there are none."""
-    return F.coalesce(F.sum(col), ZERO).cast(QUANTITY_TYPE)
+    return F.coalesce(F.sum(col), _zero()).cast(QUANTITY_TYPE)
 
 
 def _money_sum(col: str = "revenue"):
@@ -54,7 +57,7 @@ def monthly_shop_sales(sales: DataFrame) -> DataFrame:
         _money_sum().alias("revenue"),
         F.count_distinct("document_number").alias("documents"),
         F.count_if(refund).cast("bigint").alias("refund_lines"),
-        F.coalesce(F.sum(F.when(refund, F.col("revenue"))), ZERO).cast(QUANTITY_TYPE).alias("refund_revenue"),
+        F.coalesce(F.sum(F.when(refund, F.col("revenue"))), _zero()).cast(QUANTITY_TYPE).alias("refund_revenue"),
     )
 
 
@@ -105,7 +108,7 @@ def category_share_weekly(sales: DataFrame) -> DataFrame:
     per = (
         with_week(sales)
         .groupBy("shop_code", "period_start", "category")
-        .agg(F.coalesce(F.sum(F.coalesce(F.col("qty_sold"), ZERO)), ZERO).cast(QUANTITY_TYPE).alias("qty_sold"))
+        .agg(F.coalesce(F.sum(F.coalesce(F.col("qty_sold"), _zero())), _zero()).cast(QUANTITY_TYPE).alias("qty_sold"))
     )
     total = F.sum("qty_sold").over(Window.partitionBy("shop_code", "period_start"))
     return per.withColumn(
@@ -139,7 +142,7 @@ def approx_weekly_product_count(sales: DataFrame, lg_k: int = HLL_LG_K) -> DataF
     cleaned = with_week(sales).select(
         "shop_code",
         "period_start",
-        F.coalesce(F.col("qty_sold"), ZERO).alias("qty_sold"),
+        F.coalesce(F.col("qty_sold"), _zero()).alias("qty_sold"),
         clean_text(F.col("product_name")).alias("product"),
     )
     return cleaned.groupBy("shop_code", "period_start").agg(

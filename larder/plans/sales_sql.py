@@ -102,7 +102,7 @@ COMBINE_SALES_REPORTS_SQL = f"WITH {PARSED} SELECT {SALES_COLUMNS} FROM sales"
 
 FLATTEN_SALES_REPORT_SQL = f"WITH {PARSED} SELECT {SALES_COLUMNS} FROM flat"
 
-SALES_INGEST_AUDIT_SQL = f"""WITH {PARSED}
+INGEST_STATUS_SQL = f"""WITH {PARSED}
 SELECT source_file, shop_code, status,
        CASE WHEN status = 'accepted' THEN CAST(COALESCE(sale_lines, 0) AS BIGINT) END AS row_count
 FROM status"""
