@@ -89,22 +89,21 @@ def _item_timeline(counts: DataFrame, purchases: DataFrame | None) -> DataFrame:
     Carries, for count days, the last count of the previous count day and the
     deliveries received since that day.
     """
-    count_days = counts.groupBy(*KEY, "date").agg(
-        F.max("stock").alias("day_last_stock"),
-        F.lit(0).cast(QUANTITY_TYPE).alias("day_received"),
-    )
-    parts = count_days
+    # Counts and receipts as one stream of dated events, aggregated per
+    # item and day in a single shuffle.
+    events = counts.select(*KEY, "date", F.col("stock").alias("day_last_stock"), F.lit(None).cast(QUANTITY_TYPE).alias("received"))
     if purchases is not None:
-        receipt_days = (
-            purchases.where(F.col("received_date").isNotNull())
-            .groupBy(*KEY, F.col("received_date").alias("date"))
-            .agg(F.sum("ordered_qty").alias("day_received"))
-            .select(*KEY, "date", F.lit(None).cast(QUANTITY_TYPE).alias("day_last_stock"), _dec(F.col("day_received")).alias("day_received"))
+        events = events.unionByName(
+            purchases.where(F.col("received_date").isNotNull()).select(
+                *KEY,
+                F.col("received_date").alias("date"),
+                F.lit(None).cast(QUANTITY_TYPE).alias("day_last_stock"),
+                F.col("ordered_qty").cast(QUANTITY_TYPE).alias("received"),
+            )
         )
-        parts = count_days.select(*KEY, "date", "day_last_stock", "day_received").unionByName(receipt_days)
-    days = parts.groupBy(*KEY, "date").agg(
+    days = events.groupBy(*KEY, "date").agg(
         F.max("day_last_stock").alias("day_last_stock"),
-        F.sum("day_received").alias("day_received"),
+        F.coalesce(F.sum("received"), F.lit(0)).alias("day_received"),
     )
     w_run = Window.partitionBy(*KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_before = Window.partitionBy(*KEY).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,9 +28,18 @@ def cluster_by_block(df: DataFrame, group: str, order: str, block_lines: int = B
 
     The scan's window reuses this partitioning, so work placed between the
     two (such as parsing) is spread over all blocks rather than done in the
-    reading tasks.
+    reading tasks. The partition count is the session's shuffle partition
+    count and is kept as is, since the work after it is CPU-bound.
     """
-    return df.withColumn(BLOCK_COLUMN, block_of(F.col(order), block_lines)).repartition(group, BLOCK_COLUMN)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn(BLOCK_COLUMN, block_of(F.col(order), block_lines)).repartition(parts, group, BLOCK_COLUMN)
+
+
+def single_block(df: DataFrame, order: str, block_lines: int = BLOCK_LINES) -> bool:
+    """True when every position falls in the first block (a cheap maximum,
+    answered from Parquet footers when ``df`` is a stored table)."""
+    top = df.agg(F.max(order).alias("m")).first()["m"]
+    return top is None or top < block_lines
 
 
 def ordered_scan(
@@ -62,6 +71,10 @@ def ordered_scan(
             **{f"_in_{k}": F.last(f"_v_{k}", ignorenulls=True).over(w_in) for k in lasts},
         }
     )
+    if single_block(df, order, block_lines):
+        # Every group lies in block 0: nothing is carried between blocks.
+        out = scanned.withColumns({k: F.col(f"_in_{k}") for k in names})
+        return out.drop(blk, *[f"_{p}_{k}" for k in names for p in ("v", "in")])
 
     # Per block: totals of the sums and the position of the last non-null
     # value of each ``lasts`` expression (plain hash aggregates, no sort).
