@@ -22,6 +22,20 @@ def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return F.broadcast(small) if n <= max_rows else small
 
 
+def small_table(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Compute a reduced table once and hold it as a local relation when it
+    has at most ``max_rows`` rows.
+
+    Returns ``(table, is_small)``. A small table is rebuilt from its rows, so
+    later plans neither recompute it nor estimate its size: it is broadcast
+    on purpose. Beyond the bound the table is returned unchanged.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return small, False
+    return small.sparkSession.createDataFrame(rows, small.schema), True
+
+
 def shared_folder(spark) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
     folder = spark.conf.get("spark.checkpoint.dir", None)

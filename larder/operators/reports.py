@@ -40,7 +40,7 @@ from larder.functions.calendar import with_calendar_parts
 from larder.functions.categories import CategoryRule, classify_product, display_name
 from larder.functions.parse import parse_currency, parse_date, parse_number
 from larder.functions.text import strip_space
-from larder.operators.joins import broadcast_if_small, materialize
+from larder.operators.joins import materialize, small_table
 from larder.operators.scan import BLOCK_COLUMN, cluster_by_block, ordered_scan
 
 REPORT_PREFIX = "SalesbyItemDetail"
@@ -114,7 +114,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     reach the per-file step.
     """
     reports = report_files(lines)
-    files = reports.groupBy("file_name", "shop_code").agg(F.max("landed_at").alias("landed_at"))
+    files = reports.groupBy("file_name", "shop_code").agg(
+        F.max("landed_at").alias("landed_at"), F.max("line_no").alias("last_line_no")
+    )
     t = _text(reports)
     heads = (
         t.where(_is_header_like(F.col("text")))
@@ -125,6 +127,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         "file_name",
         "shop_code",
         "landed_at",
+        "last_line_no",
         F.col("h.line_no").alias("header_line_no"),
         F.transform(csv_cells(F.col("h.text")), strip_space).alias("header_columns"),
     )
@@ -176,15 +179,18 @@ def body_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``revenue_text``, ``document_number``, ``transaction_type``) and its cell
     count; ``files`` has one row per report file with its header facts.
     """
-    files = file_headers(lines).withColumn("bound_columns", _bound_names(F.col("header_columns")))
-    t = _text(report_files(lines)).where(~F.col("is_blank")).select("file_name", "line_no", "line", "text")
+    files, small = small_table(file_headers(lines).withColumn("bound_columns", _bound_names(F.col("header_columns"))))
     headed = files.where(F.col("header_line_no").isNotNull()).select(
         "file_name", "shop_code", "header_line_no", "bound_columns"
     )
-    body = t.join(broadcast_if_small(headed), "file_name", "inner").where(
+    raw = report_files(lines).select("file_name", "line_no", "line")
+    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\\ufeff", "")).otherwise(F.col("line"))
+    raw = raw.where(~unmarked.rlike(r"^[ \t]*$"))
+    body = raw.join(F.broadcast(headed) if small else headed, "file_name", "inner").where(
         F.col("line_no") > F.col("header_line_no")
     )
-    body = cluster_by_block(body, "file_name", "line_no").withColumn("cells", csv_cells(F.col("text")))
+    body = cluster_by_block(body, "file_name", "line_no")
+    body = body.withColumn("text", unmarked).withColumn("cells", csv_cells(F.col("text")))
     names = F.col("bound_columns")
     body = body.select(
         "file_name",
@@ -251,7 +257,9 @@ def file_status(body: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def with_product_heading(body: DataFrame, rules: list[CategoryRule] | None = None) -> DataFrame:
+def with_product_heading(
+    body: DataFrame, rules: list[CategoryRule] | None = None, max_line_no: int | None = None
+) -> DataFrame:
     """Carry the latest heading down to every line of its file.
 
     Adds ``heading`` (the raw heading text) and, when ``rules`` are given,
@@ -270,6 +278,7 @@ def with_product_heading(body: DataFrame, rules: list[CategoryRule] | None = Non
         "file_name",
         "line_no",
         lasts={"_heading": F.when(F.col("is_heading"), F.struct(*fields))},
+        max_order=max_line_no,
     )
     out = scanned.withColumn("heading", F.col("_heading.heading"))
     if rules is not None:
@@ -317,10 +326,15 @@ def flatten_sales_report(lines: DataFrame, rules: list[CategoryRule]) -> tuple[D
 def _sale_rows(lines: DataFrame, rules: list[CategoryRule]) -> tuple[DataFrame, DataFrame]:
     body, files = body_lines(lines)
     status = file_status(body, files)
-    filled = with_product_heading(accepted_lines(body, status), rules)
+    filled = with_product_heading(accepted_lines(body, status), rules, last_line(files))
     return to_sales_rows(filled), status
 
 
+def last_line(files: DataFrame) -> int | None:
+    """Largest line position over all files (from the per-file table)."""
+    return files.agg(F.max("last_line_no")).first()[0]
+
+
 def finish_sales_rows(rows: DataFrame) -> DataFrame:
     """Add the calendar parts and put the columns in table order."""
     return with_calendar_parts(rows, "date").select(*SALES_COLUMNS)

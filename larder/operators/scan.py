@@ -49,9 +49,13 @@ def ordered_scan(
     sums: dict[str, Column] | None = None,
     lasts: dict[str, Column] | None = None,
     block_lines: int = BLOCK_LINES,
+    max_order: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and last non-null values per ``group``.
 
+    ``max_order``, when known, is the largest position in ``df``; it lets the
+    scan skip the cross-block carry without looking at the rows.
+
     ``order`` must be an integer position, unique within a group. For each
     name in ``sums`` the output holds the sum of that expression over rows of
     the group at or before the row; for each name in ``lasts``, the latest
@@ -71,7 +75,7 @@ def ordered_scan(
             **{f"_in_{k}": F.last(f"_v_{k}", ignorenulls=True).over(w_in) for k in lasts},
         }
     )
-    if single_block(df, order, block_lines):
+    if (max_order < block_lines) if max_order is not None else single_block(df, order, block_lines):
         # Every group lies in block 0: nothing is carried between blocks.
         out = scanned.withColumns({k: F.col(f"_in_{k}") for k in names})
         return out.drop(blk, *[f"_{p}_{k}" for k in names for p in ("v", "in")])
