@@ -41,7 +41,7 @@ from larder.functions.categories import CategoryRule, classify_product, display_
 from larder.functions.parse import parse_currency, parse_date, parse_number
 from larder.functions.text import strip_space
 from larder.operators.joins import materialize, small_table
-from larder.operators.scan import BLOCK_COLUMN, cluster_by_block, ordered_scan
+from larder.operators.scan import BLOCK_COLUMN, BLOCK_LINES, cluster_by_block, ordered_scan
 
 REPORT_PREFIX = "SalesbyItemDetail"
 REPORT_SUFFIX = ".csv"
@@ -172,6 +172,12 @@ def _cell(cells: Column, names: Column, name: str) -> Column:
 
 
 def body_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bound body lines, written once, and the per-file table; see ``parse_body``."""
+    body, files = parse_body(lines)
+    return materialize(body, "report-lines"), files
+
+
+def parse_body(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bind the body lines of every report file to its own header.
 
     Returns ``(body, files)``: ``body`` has one row per non-blank line below a
@@ -215,7 +221,7 @@ def body_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             & ~F.col("item").startswith(TOTAL_PREFIX),
         }
     )
-    return materialize(body, "report-lines"), files
+    return body, files
 
 
 def file_status(body: DataFrame, files: DataFrame) -> DataFrame:
@@ -324,10 +330,16 @@ def flatten_sales_report(lines: DataFrame, rules: list[CategoryRule]) -> tuple[D
 
 
 def _sale_rows(lines: DataFrame, rules: list[CategoryRule]) -> tuple[DataFrame, DataFrame]:
-    body, files = body_lines(lines)
-    status = file_status(body, files)
-    filled = with_product_heading(accepted_lines(body, status), rules, last_line(files))
-    return to_sales_rows(filled), status
+    body, files = parse_body(lines)
+    top = last_line(files)
+    if top is None or top < BLOCK_LINES:
+        # Every file lies in one block: the fill-down window runs on the
+        # parse stage's partitioning, before the lines are written.
+        filled = materialize(with_product_heading(body, rules, top), "report-lines")
+    else:
+        filled = with_product_heading(materialize(body, "report-lines"), rules, top)
+    status = file_status(filled, files)
+    return to_sales_rows(accepted_lines(filled, status)), status
 
 
 def last_line(files: DataFrame) -> int | None:
