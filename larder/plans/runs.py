@@ -100,6 +100,9 @@ def merge_landed_reports(spark: SparkSession, lines: DataFrame, rules, table_dir
         mark = spark.read.parquet(files_dir).agg(F.max("landed_at")).first()[0]
         if mark is not None:
             new = lines.where(F.col("landed_at") > F.lit(mark))
+    # Of a file landed more than once since the last run, its latest landing wins.
+    latest = new.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    new = new.join(latest, ["file_name", "landed_at"], "left_semi")
     top = reports.report_files(new).agg(F.max("landed_at").alias("m")).first()["m"]
     if top is None:
         return spark.createDataFrame([], "source_file string, shop_code string, status string, row_count bigint, reason string")
