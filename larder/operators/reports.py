@@ -41,7 +41,7 @@ from larder.functions.categories import CategoryRule, classify_product, display_
 from larder.functions.parse import parse_currency, parse_date, parse_number
 from larder.functions.text import strip_space
 from larder.operators.joins import materialize, small_table
-from larder.operators.scan import BLOCK_COLUMN, cluster_by_block, ordered_scan
+from larder.operators.scan import BLOCK_COLUMN, BLOCK_LINES, cluster_by_block, ordered_scan
 
 REPORT_PREFIX = "SalesbyItemDetail"
 REPORT_SUFFIX = ".csv"
@@ -171,13 +171,13 @@ def _cell(cells: Column, names: Column, name: str) -> Column:
     return F.when(value != "", value)
 
 
-def body_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def body_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
     """Bound body lines, written once, and the per-file table; see ``parse_body``."""
-    body, files = parse_body(lines)
+    body, files = parse_body(lines, block_lines)
     return materialize(body, "report-lines"), files
 
 
-def parse_body(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_body(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
     """Bind the body lines of every report file to its own header.
 
     Returns ``(body, files)``: ``body`` has one row per non-blank line below a
@@ -195,7 +195,7 @@ def parse_body(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = raw.join(F.broadcast(headed) if small else headed, "file_name", "inner").where(
         F.col("line_no") > F.col("header_line_no")
     )
-    body = cluster_by_block(body, "file_name", "line_no")
+    body = cluster_by_block(body, "file_name", "line_no", block_lines)
     body = body.withColumn("text", unmarked).withColumn("cells", csv_cells(F.col("text")))
     names = F.col("bound_columns")
     body = body.select(
@@ -264,7 +264,10 @@ def file_status(body: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def with_product_heading(
-    body: DataFrame, rules: list[CategoryRule] | None = None, max_line_no: int | None = None
+    body: DataFrame,
+    rules: list[CategoryRule] | None = None,
+    max_line_no: int | None = None,
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Carry the latest heading down to every line of its file.
 
@@ -285,6 +288,7 @@ def with_product_heading(
         "line_no",
         lasts={"_heading": F.when(F.col("is_heading"), F.struct(*fields))},
         max_order=max_line_no,
+        block_lines=block_lines,
     )
     out = scanned.withColumn("heading", F.col("_heading.heading"))
     if rules is not None:
@@ -320,19 +324,23 @@ def to_sales_rows(lines: DataFrame) -> DataFrame:
     return sales
 
 
-def flatten_sales_report(lines: DataFrame, rules: list[CategoryRule]) -> tuple[DataFrame, DataFrame]:
+def flatten_sales_report(
+    lines: DataFrame, rules: list[CategoryRule], block_lines: int = BLOCK_LINES
+) -> tuple[DataFrame, DataFrame]:
     """All sale rows of accepted files, repeats kept, and the per-file audit.
 
     Returns ``(sales_rows, audit)``.
     """
-    rows, status = _sale_rows(lines, rules)
+    rows, status = _sale_rows(lines, rules, block_lines)
     return finish_sales_rows(rows), status
 
 
-def _sale_rows(lines: DataFrame, rules: list[CategoryRule]) -> tuple[DataFrame, DataFrame]:
-    body, files = body_lines(lines)
+def _sale_rows(
+    lines: DataFrame, rules: list[CategoryRule], block_lines: int = BLOCK_LINES
+) -> tuple[DataFrame, DataFrame]:
+    body, files = body_lines(lines, block_lines)
     status = file_status(body, files)
-    filled = with_product_heading(accepted_lines(body, status), rules, last_line(files))
+    filled = with_product_heading(accepted_lines(body, status), rules, last_line(files), block_lines)
     return to_sales_rows(filled), status
 
 
@@ -353,9 +361,14 @@ def dedupe_sales(rows: DataFrame) -> DataFrame:
     return finish_sales_rows(rows.dropDuplicates())
 
 
-def combine_sales_reports(lines: DataFrame, rules: list[CategoryRule]) -> tuple[DataFrame, DataFrame]:
-    """The categorised sales table over all exports, and the per-file audit."""
-    rows, status = _sale_rows(lines, rules)
+def combine_sales_reports(
+    lines: DataFrame, rules: list[CategoryRule], block_lines: int = BLOCK_LINES
+) -> tuple[DataFrame, DataFrame]:
+    """The categorised sales table over all exports, and the per-file audit.
+
+    ``block_lines`` is the number of consecutive lines scanned per task in
+    the heading fill-down; results do not depend on it."""
+    rows, status = _sale_rows(lines, rules, block_lines)
     return dedupe_sales(rows), status
 
 

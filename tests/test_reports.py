@@ -163,3 +163,15 @@ def test_ordered_scan_matches_brute_force(spark):
             if i % 7 == 0:
                 last = f"{g}{i}"
             assert got[(g, i)] == (s, last)
+
+
+def test_block_size_does_not_change_results(spark):
+    # Blocks of 3 lines put every file over several blocks, so headings are
+    # carried across block edges.
+    lines = lines_df(spark, {"SalesbyItemDetail_S000001_2026-02.csv": BASIC,
+                             "SalesbyItemDetail_S000001_2026-02 (1).csv": REORDERED,
+                             "SalesbyItemDetail_S000001_2026-03.csv": NO_REVENUE})
+    whole, audit_whole = reports.combine_sales_reports(lines, RULES)
+    small, audit_small = reports.combine_sales_reports(lines, RULES, block_lines=3)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, small.collect()))
+    assert sorted(map(tuple, audit_whole.collect())) == sorted(map(tuple, audit_small.collect()))
