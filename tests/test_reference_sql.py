@@ -45,7 +45,9 @@ def test_preview_is_a_top_ten(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     preview = sales.sales_preview_first10(spark, folder).collect()
     _, rows = duck(folder, f"WITH {sales_sql.PARSED} SELECT date, product_name FROM sales")
-    key = lambda d, p: (d, p is None, p or "")
+    def key(d, p):
+        return (d, p is None, p or "")
+
     ordered = sorted(key(d, p) for d, p in rows)
     assert len(preview) == min(10, len(ordered))
     assert sorted(key(r.date, r.product_name) for r in preview) == ordered[: len(preview)]
