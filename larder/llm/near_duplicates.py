@@ -24,7 +24,7 @@ from larder.operators.joins import materialize
 
 WORDS = 5  # in a shingle
 PERCENT = 75  # least similarity of linked documents
-SKETCH_LONGS = 32  # of 64 bits, in the short sketches
+SKETCH_LONGS = 16  # of 64 bits, in the short sketches
 COMMON = 20  # documents beyond which a segment counts as common
 MAX_COMMON = 200_000  # common segments that are told apart; bounds what is broadcast
 MISS = 1e-12  # chance that segments left out of the join would have been the only shared ones
@@ -151,25 +151,24 @@ def _profiles(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return materialize(profiles.select("doc_id", "text_id", "profile.*"), "profiles")
 
 
-def _differing_bits(a: Column, b: Column) -> Column:
-    counts = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+def _side(frame: DataFrame, side: str, keep: str = "") -> DataFrame:
+    """``frame`` as one side of pairs: its set as ``side``, other columns with that prefix."""
+    names = {c: side if c == "set_id" else c if c == keep else f"{side}_{c}" for c in frame.columns}
+    return frame.select(*(F.col(c).alias(name) for c, name in names.items()))
+
+
+def _likely() -> Column:
+    """Whether sizes and short sketches allow the sets of a pair to be similar."""
+    smaller, larger = (f("a_n_shingles", "b_n_shingles") for f in (F.least, F.greatest))
+    bits = sum(F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS))
+    return (100 * smaller >= PERCENT * larger) & ((100 + PERCENT) * bits <= (100 - PERCENT) * (smaller + larger))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Those of the distinct ``pairs`` of sets that are similar."""
     known = sets.select("set_id", "n_shingles", "text_id", "sketch")
-    for side in "ab":
-        renamed = known.select(*(F.col(c).alias(f"{side}_{c}" if c != "set_id" else side) for c in known.columns))
-        pairs = pairs.join(renamed, side)
-    size = F.col("a_n_shingles") + F.col("b_n_shingles")
-    likely = materialize(
-        pairs.where(
-            (100 * F.least("a_n_shingles", "b_n_shingles") >= PERCENT * F.greatest("a_n_shingles", "b_n_shingles"))
-            & ((100 + PERCENT) * _differing_bits(F.col("a_sketch"), F.col("b_sketch")) <= (100 - PERCENT) * size)
-        ).select("a", "b", "a_text_id", "b_text_id"),
-        "pairs",
-    )
+    likely = pairs.join(_side(known, "a"), "a").join(_side(known, "b"), "b").where(_likely())
+    likely = materialize(likely.select("a", "b", "a_text_id", "b_text_id"), "pairs")
     wanted = likely.select(F.explode(F.array("a_text_id", "b_text_id")).alias("text_id")).distinct()
     texts = (
         docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
@@ -200,8 +199,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     have no component if no row in it has an id. Equal sets are compared once.
 
     Sets that share a segment are first compared with the first and the last
-    of them alone, which settles large groups of copies. Only what is still
-    apart after that is compared pair by pair.
+    of them alone, which settles most of a large group of copies. Only what is
+    still apart after that is compared pair by pair, and the short sketches rule
+    out most of it inside the join.
     """
     profiles = _profiles(docs, doc_id, text)
     rows = profiles.where("n_shingles > 0")
@@ -223,12 +223,12 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     placed = held.select("segment", "set_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy("segment").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = materialize(placed.join(apart.select("segment"), "segment", "left_semi"), "apart")
-    others = placed.select("segment", F.col("set_id").alias("b"), F.col("component").alias("other"))
+    placed = placed.join(apart.select("segment"), "segment", "left_semi")
+    placed = materialize(placed.join(sets.select("set_id", "n_shingles", "sketch"), "set_id"), "apart")
     rest = (
-        placed.withColumnRenamed("set_id", "a")
-        .join(others, "segment")
-        .where("a < b AND component != other")
+        _side(placed, "a", "segment")
+        .join(_side(placed, "b", "segment"), "segment")
+        .where(F.expr("a < b AND a_component != b_component") & _likely())
         .select("a", "b")
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
