@@ -20,7 +20,7 @@ class PieceMemo:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, pieces: list[str]) -> list:
-        new = list(set(pieces) - self._known.keys())
+        new = [p for p in set(pieces) if p not in self._known]
         if new:
             if len(self._known) + len(new) > self._limit:
                 self._known = {}
