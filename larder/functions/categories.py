@@ -18,11 +18,6 @@ from larder.functions.text import clean_text, strip_space
 
 MATCH_KINDS = ("null", "prefix", "contains", "any")
 
-# The rule table is configuration: it is read to the driver once and turned
-# into one CASE expression. Refuse tables that are data-sized rather than
-# configuration-sized.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class CategoryRule:
@@ -32,11 +27,12 @@ class CategoryRule:
     category: str
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[CategoryRule]:
-    """Read an ordered rule table, checking its size and match kinds."""
-    rows = rules.select("rule_no", "match_kind", "keyword", "category").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"category rule table has more than {max_rules} rules")
+def load_rules(rules: DataFrame) -> list[CategoryRule]:
+    """Read the ordered rule table, checking its match kinds.
+
+    Rules are configuration that does not grow with the data; they become one
+    CASE expression."""
+    rows = rules.select("rule_no", "match_kind", "keyword", "category").collect()
     out = sorted(
         (CategoryRule(int(r.rule_no), r.match_kind, r.keyword, r.category) for r in rows),
         key=lambda r: r.rule_no,

@@ -68,8 +68,10 @@ SALES_COLUMNS = [
 AUDIT_COLUMNS = ["source_file", "shop_code", "status", "row_count", "reason"]
 
 # One CSV cell, preceded by its separator: a quoted cell with doubled quotes
-# inside, or unquoted text up to the next comma.
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# inside, or unquoted text up to the next comma. A doubled quote belongs to the
+# cell only if another quote follows to close it, so the possessive loop never
+# has to give anything back and cells of any length match without recursion.
+_CELL = r',("(?:[^"]|""(?=[^"]*+"))*+"|[^,]*)'
 
 
 def csv_cells(line: Column) -> Column:

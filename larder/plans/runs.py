@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,20 +58,16 @@ def inventory_planning_run(spark: SparkSession, folder: str, n: int = 4) -> Data
 # Sales table kept current as exports land.
 #
 # Layout under the table folder:
-#   rows/batch=<id>/   sale rows of the files processed in run <id>
-#   files/batch=<id>/  status of every file processed in run <id>
+#   rows/batch=<n>/   sale rows of the files processed in run n
+#   files/batch=<n>/  status and landing time of every file processed in run n
 # The current table holds, per file name, the rows of its latest run, and
 # only when that run accepted it. A re-landed file therefore replaces its
 # rows, a file now rejected loses them, and nothing is ever deleted. A run
-# writes its rows before its file records and overwrites only its own batch
-# folder, so a rerun after a failure repeats the same batch exactly.
+# writes its rows before its file records, and the next run takes the number
+# after the last recorded one, so a rerun after a failure repeats its batch.
 # ---------------------------------------------------------------------------
 
 
-def _batch_id(ts_col):
-    return F.date_format(ts_col, "yyyyMMddHHmmssSSSSSS")
-
-
 def current_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     files = spark.read.parquet(f"{table_dir}/files")
     latest = files.groupBy("source_file").agg(F.max("batch").alias("batch"))
@@ -82,36 +79,47 @@ def current_sales(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written at ``path``; any other read error is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def merge_landed_reports(spark: SparkSession, lines: DataFrame, rules, table_dir: str) -> DataFrame:
-    """Merge report files landed since the last run into the sales table.
+    """Merge report files not yet in the sales table, or landed anew, into it.
 
-    Returns the per-file audit of this run (empty when nothing new landed).
+    A file counts as new by its own last recorded landing, not by that of
+    other files, so one that arrives late is still merged. Of a file landed
+    more than once since the last run, the latest landing wins. Returns the
+    per-file audit of this run (empty when nothing new landed).
     """
     files_dir = f"{table_dir}/files"
-    new = lines
+    lines = reports.report_files(lines)
+    landings = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    batch = 1
     if _exists(spark, files_dir):
-        mark = spark.read.parquet(files_dir).agg(F.max("landed_at")).first()[0]
-        if mark is not None:
-            new = lines.where(F.col("landed_at") > F.lit(mark))
-    # Of a file landed more than once since the last run, its latest landing wins.
-    latest = new.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    new = new.join(latest, ["file_name", "landed_at"], "left_semi")
-    top = reports.report_files(new).agg(F.max("landed_at").alias("m")).first()["m"]
-    if top is None:
+        recorded = spark.read.parquet(files_dir)
+        batch = recorded.agg(F.max("batch")).first()[0] + 1
+        seen = recorded.groupBy(F.col("source_file").alias("file_name")).agg(
+            F.max("landed_at").alias("seen_at"), F.lit(True).alias("is_seen")
+        )
+        landings = (
+            landings.join(seen, "file_name", "left")
+            .where(F.col("is_seen").isNull() | (F.col("landed_at") > F.col("seen_at")))
+            .select("file_name", "landed_at")
+        )
+    if landings.isEmpty():
         return spark.createDataFrame([], "source_file string, shop_code string, status string, row_count bigint, reason string")
-    batch = spark.range(1).select(_batch_id(F.lit(top)).alias("b")).first()["b"]
+    same_landing = (lines.file_name == landings.file_name) & lines.landed_at.eqNullSafe(landings.landed_at)
+    new = lines.join(landings, same_landing, "left_semi")
     table, status = reports.combine_sales_reports(new, rules)
-    table.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(f"{table_dir}/rows/batch={batch}")
-    audit = status.withColumn("batch", F.lit(batch))
-    audit.write.mode("overwrite").parquet(f"{files_dir}/batch={batch}")
-    return spark.read.parquet(f"{files_dir}/batch={batch}").drop("batch")
+    table.write.mode("overwrite").parquet(f"{table_dir}/rows/batch={batch}")
+    status.write.mode("overwrite").parquet(f"{files_dir}/batch={batch}")
+    return spark.read.parquet(f"{files_dir}/batch={batch}")
 
 
 def sales_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +146,8 @@ def _shop_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         ("purchases", tables.purchase_lines(spark, folder)),
         ("policy", tables.stock_policy(spark, folder)),
     ):
-        h = F.xxhash64(*[F.col(c).cast("string") for c in df.columns])
+        # xxhash64 skips nulls; the null flags keep a value from changing columns unseen.
+        h = F.xxhash64(*[F.col(c).cast("string") for c in df.columns], *[F.col(c).isNull() for c in df.columns])
         parts.append(
             df.groupBy("shop_code").agg(
                 F.sum(h.cast("decimal(38,0)")).alias(f"{name}_sum"), F.count(F.lit(1)).alias(f"{name}_n")
@@ -156,8 +165,8 @@ def refresh_order_suggestion(spark: SparkSession, folder: str, table_dir: str) -
 
     The suggestion table is partitioned by shop; a changed shop's partition
     is overwritten whole (dynamic partition overwrite), which also removes
-    policy items that disappeared. Shops without any policy row are hidden
-    by the fingerprint table. Unchanged inputs change nothing.
+    policy items that disappeared. Shops that now have no policy row, or no
+    row at all, are left out of the result. Unchanged inputs change nothing.
     """
     fp_dir = f"{table_dir}/fingerprints"
     current = _shop_fingerprints(spark, folder)
@@ -182,7 +191,7 @@ def refresh_order_suggestion(spark: SparkSession, folder: str, table_dir: str) -
             .parquet(f"{table_dir}/suggestions")
         )
         current.write.mode("overwrite").parquet(fp_dir)
-    live = spark.read.parquet(fp_dir).where(F.col("policy_rows") > 0).select("shop_code")
+    live = current.where(F.col("policy_rows") > 0).select("shop_code")
     if not _exists(spark, f"{table_dir}/suggestions"):
         return spark.createDataFrame([], inventory.order_suggestion(spark, folder).schema)
     table = spark.read.parquet(f"{table_dir}/suggestions").join(live, "shop_code", "left_semi")

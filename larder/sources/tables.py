@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,12 +44,12 @@ def stock_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(
-        spark,
-        folder,
-        "purchase_lines",
-        ["shop_code", "date", "ingredient", "ordered_qty", "expected_delivery", "received_date"],
-    )
+    """Purchase lines; without a ``received_date`` column every line is unreceived."""
+    df = read_table(spark, folder, "purchase_lines")
+    if "received_date" not in df.columns:
+        df = df.withColumn("received_date", F.lit(None).cast("string"))
+    columns = ["shop_code", "date", "ingredient", "ordered_qty", "expected_delivery", "received_date"]
+    return require_columns(df, columns, "purchase_lines").select(*columns)
 
 
 def stock_policy(spark: SparkSession, folder: str) -> DataFrame:

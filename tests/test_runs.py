@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import reports
@@ -53,6 +54,49 @@ def test_merge_landed_reports(spark):
     assert rows_of(runs.current_sales(spark, table)) == after
 
 
+def test_late_and_simultaneous_landings_are_merged(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/sales"
+    names = [f"SalesbyItemDetail_S000001_2026-0{i}.csv" for i in (1, 2, 3)]
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 5)
+    lines = landed(spark, {names[0]: (BASIC, late)})
+    runs.merge_landed_reports(spark, lines, RULES, table)
+    lines = lines.unionByName(landed(spark, {names[1]: (BASIC, early), names[2]: (BASIC, late)}))
+    runs.merge_landed_reports(spark, lines, RULES, table)
+    expected, _ = reports.combine_sales_reports(lines, RULES)
+    assert rows_of(runs.current_sales(spark, table)) == rows_of(expected)
+    assert runs.merge_landed_reports(spark, lines, RULES, table).count() == 0
+
+
+def test_refresh_drops_removed_shops_and_sees_moved_values(spark):
+    # Two made-up shops; the second disappears, the first has an order received.
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    purchase = "shop_code string, date string, ingredient string, ordered_qty string, expected_delivery string, received_date string"
+
+    def write(name, shops, dates):
+        for table, rows, schema in (
+            ("stock_counts", [(s, "Flour", "1", "3/2/2026") for s in shops],
+             "shop_code string, ingredient string, stock string, date string"),
+            ("purchase_lines", [(s, "3/3/2026", "Flour", "5", *dates) for s in shops], purchase),
+            ("stock_policy", [(s, "Flour", 10, 1) for s in shops],
+             "shop_code string, ingredient string, required_stock int, order_multiple int"),
+        ):
+            spark.createDataFrame(rows, schema).write.parquet(f"{work}/{name}/{table}.parquet")
+        return runs.refresh_order_suggestion(spark, f"{work}/{name}", f"{work}/state")
+
+    assert {r.shop_code for r in write("v1", ["S1", "S2"], ("3/9/2026", None)).collect()} == {"S1", "S2"}
+    second = write("v2", ["S1"], (None, "3/9/2026"))
+    assert rows_of(second) == rows_of(inventory.order_suggestion(spark, f"{work}/v2").select(*second.columns))
+
+
+def test_unreadable_state_is_an_error(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert not runs._exists(spark, f"{work}/absent")
+    with open(f"{work}/part-0.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        runs._exists(spark, work)
+
+
 def test_refresh_recomputes_changed_shops(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
