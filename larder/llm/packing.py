@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.pieces import PieceMemo, load_tokenizer, read_text
+from larder.llm.pieces import PieceMemo, piece_encoder, read_text
 from larder.operators.joins import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -33,10 +33,8 @@ PLACES = "__row long, sequence_id long, offset long"
 
 @lru_cache(maxsize=4)
 def _word_ids(definition: str) -> PieceMemo:
-    tokenizer = load_tokenizer(definition)
-    return PieceMemo(
-        lambda new: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-    )
+    encode = piece_encoder(definition)
+    return PieceMemo(lambda new: [array("I", ids).tobytes() for ids in encode(new)])
 
 
 def document_ids(definition: str, text: str | None, end: int = END_ID) -> bytes:

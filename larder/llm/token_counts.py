@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.pieces import PieceMemo, load_tokenizer, read_text, split_before_words
+from larder.llm.pieces import PieceMemo, piece_encoder, read_text, split_before_words
 from larder.operators.joins import shared_folder
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -25,8 +25,8 @@ CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
 @lru_cache(maxsize=4)
 def _counter(definition: str) -> PieceMemo:
-    tokenizer = load_tokenizer(definition)
-    return PieceMemo(lambda new: [len(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    encode = piece_encoder(definition)
+    return PieceMemo(lambda new: list(map(len, encode(new))))
 
 
 def count_text(definition: str, text: str) -> int:

@@ -24,7 +24,7 @@ from larder.llm import (
     site_lines,
     token_counts,
 )
-from larder.llm.pieces import read_text
+from larder.llm.pieces import PieceMemo, load_tokenizer, piece_encoder, read_text
 
 SCHEMA = "doc_id long, text string, source string, length int"
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -209,3 +209,19 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert [r.text for r in rows][::2] == texts[::2] and rows[3].text == texts[3]
     assert own[2] in rows[1].text and own[3] in rows[1].text and rows[1].n_removed_chars > len(shared) / 2
     assert [len(r.passages) for r in rows] == [1, 1, 0, 0]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+def test_short_pieces_are_encoded_as_by_the_library(name):
+    definition = read_text(f"{VOCABULARIES}/{name}.json")
+    made_up = ["Don't", " don't", "it's,", "Été", " naïve***", "<|endoftext|>", "a<|endoftext|>b", "x1²", "µm", "ΑΣ.", "é", "12,5", "\t", ""]
+    expected = [e.ids for e in load_tokenizer(definition).encode_batch(made_up, add_special_tokens=False)]
+    assert piece_encoder(definition)(made_up) == expected
+
+
+def test_memo_forgets_pieces_but_never_changes_a_value():
+    asked = []
+    memo = PieceMemo(lambda new: [asked.append(p) or len(p) for p in new], limit=4)
+    for pieces in (["a", "bb"], ["a", "ccc", "ccc"], ["dddd", "a", "eeeee"], ["bb", "a"]):
+        assert memo(pieces) == list(map(len, pieces))
+    assert asked.count("a") == 1 and asked.count("bb") == 2
