@@ -1,40 +1,10 @@
-"""Joins against per-file or per-item tables whose size is checked first."""
+"""Intermediate tables in the folder that all executors share."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast on purpose.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is measured (a cheap aggregate over an already reduced
-    table); beyond the bound the table is returned as is and the planner
-    uses a shuffle join, with adaptive execution splitting skewed keys.
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def small_table(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Compute a reduced table once and hold it as a local relation when it
-    has at most ``max_rows`` rows.
-
-    Returns ``(table, is_small)``. A small table is rebuilt from its rows, so
-    later plans neither recompute it nor estimate its size: it is broadcast
-    on purpose. Beyond the bound the table is returned unchanged.
-    """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return small, False
-    return small.sparkSession.createDataFrame(rows, small.schema), True
-
 
 def shared_folder(spark) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""

@@ -40,8 +40,8 @@ from larder.functions.calendar import with_calendar_parts
 from larder.functions.categories import CategoryRule, classify_product, display_name
 from larder.functions.parse import parse_currency, parse_date, parse_number
 from larder.functions.text import strip_space
-from larder.operators.joins import materialize, small_table
-from larder.operators.scan import BLOCK_COLUMN, BLOCK_LINES, cluster_by_block, ordered_scan
+from larder.operators.joins import materialize
+from larder.operators.scan import BLOCK_COLUMN, BLOCK_LINES, block_of, cluster_by_block, ordered_scan
 
 REPORT_PREFIX = "SalesbyItemDetail"
 REPORT_SUFFIX = ".csv"
@@ -187,17 +187,21 @@ def parse_body(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFr
     ``revenue_text``, ``document_number``, ``transaction_type``) and its cell
     count; ``files`` has one row per report file with its header facts.
     """
-    files, small = small_table(file_headers(lines).withColumn("bound_columns", _bound_names(F.col("header_columns"))))
+    headers = file_headers(lines).withColumn("bound_columns", _bound_names(F.col("header_columns")))
+    files = materialize(headers, "report-files")
+    last_block = block_of(F.col("last_line_no"), block_lines)
     headed = files.where(F.col("header_line_no").isNotNull()).select(
-        "file_name", "shop_code", "header_line_no", "bound_columns"
+        "file_name",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias(BLOCK_COLUMN),
+        "shop_code",
+        "header_line_no",
+        "bound_columns",
     )
     raw = report_files(lines).select("file_name", "line_no", "line")
     unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\\ufeff", "")).otherwise(F.col("line"))
     raw = raw.where(~unmarked.rlike(r"^[ \t]*$"))
-    body = raw.join(F.broadcast(headed) if small else headed, "file_name", "inner").where(
-        F.col("line_no") > F.col("header_line_no")
-    )
-    body = cluster_by_block(body, "file_name", "line_no", block_lines)
+    body = cluster_by_block(raw, "file_name", "line_no", block_lines)
+    body = body.join(headed, ["file_name", BLOCK_COLUMN]).where(F.col("line_no") > F.col("header_line_no"))
     body = body.withColumn("text", unmarked).withColumn("cells", csv_cells(F.col("text")))
     names = F.col("bound_columns")
     body = body.select(
@@ -268,7 +272,6 @@ def file_status(body: DataFrame, files: DataFrame) -> DataFrame:
 def with_product_heading(
     body: DataFrame,
     rules: list[CategoryRule] | None = None,
-    max_line_no: int | None = None,
     block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Carry the latest heading down to every line of its file.
@@ -289,7 +292,6 @@ def with_product_heading(
         "file_name",
         "line_no",
         lasts={"_heading": F.when(F.col("is_heading"), F.struct(*fields))},
-        max_order=max_line_no,
         block_lines=block_lines,
     )
     out = scanned.withColumn("heading", F.col("_heading.heading"))
@@ -305,9 +307,14 @@ def with_product_heading(
 
 
 def accepted_lines(body: DataFrame, status: DataFrame) -> DataFrame:
-    """Body lines of accepted files only."""
+    """Body lines of accepted files only.
+
+    The files are spread over their blocks first, so that the lines of a large
+    file are never brought together.
+    """
     ok = status.where(F.col("status") == "accepted").select(F.col("source_file").alias("file_name"))
-    return body.join(ok, "file_name", "left_semi")
+    blocks = body.select("file_name", BLOCK_COLUMN).distinct().join(ok, "file_name", "left_semi")
+    return body.join(blocks, ["file_name", BLOCK_COLUMN], "left_semi")
 
 
 def to_sales_rows(lines: DataFrame) -> DataFrame:
@@ -342,15 +349,10 @@ def _sale_rows(
 ) -> tuple[DataFrame, DataFrame]:
     body, files = body_lines(lines, block_lines)
     status = file_status(body, files)
-    filled = with_product_heading(accepted_lines(body, status), rules, last_line(files), block_lines)
+    filled = with_product_heading(accepted_lines(body, status), rules, block_lines)
     return to_sales_rows(filled), status
 
 
-def last_line(files: DataFrame) -> int | None:
-    """Largest line position over all files (from the per-file table)."""
-    return files.agg(F.max("last_line_no")).first()[0]
-
-
 def finish_sales_rows(rows: DataFrame) -> DataFrame:
     """Add the calendar parts and put the columns in table order."""
     return with_calendar_parts(rows, "date").select(*SALES_COLUMNS)

@@ -26,22 +26,15 @@ def block_of(order: Column, block_lines: int = BLOCK_LINES) -> Column:
 def cluster_by_block(df: DataFrame, group: str, order: str, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Hash-partition rows by group and block ahead of ``ordered_scan``.
 
-    The scan's window reuses this partitioning, so work placed between the
-    two (such as parsing) is spread over all blocks rather than done in the
-    reading tasks. The partition count is the session's shuffle partition
+    Work placed after it (such as parsing) is spread over all blocks rather
+    than done in the reading tasks, and joins on both columns reuse the
+    partitioning. The partition count is the session's shuffle partition
     count and is kept as is, since the work after it is CPU-bound.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.withColumn(BLOCK_COLUMN, block_of(F.col(order), block_lines)).repartition(parts, group, BLOCK_COLUMN)
 
 
-def single_block(df: DataFrame, order: str, block_lines: int = BLOCK_LINES) -> bool:
-    """True when every position falls in the first block (a cheap maximum,
-    answered from Parquet footers when ``df`` is a stored table)."""
-    top = df.agg(F.max(order).alias("m")).first()["m"]
-    return top is None or top < block_lines
-
-
 def ordered_scan(
     df: DataFrame,
     group: str,
@@ -49,13 +42,9 @@ def ordered_scan(
     sums: dict[str, Column] | None = None,
     lasts: dict[str, Column] | None = None,
     block_lines: int = BLOCK_LINES,
-    max_order: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and last non-null values per ``group``.
 
-    ``max_order``, when known, is the largest position in ``df``; it lets the
-    scan skip the cross-block carry without looking at the rows.
-
     ``order`` must be an integer position, unique within a group. For each
     name in ``sums`` the output holds the sum of that expression over rows of
     the group at or before the row; for each name in ``lasts``, the latest
@@ -75,40 +64,29 @@ def ordered_scan(
             **{f"_in_{k}": F.last(f"_v_{k}", ignorenulls=True).over(w_in) for k in lasts},
         }
     )
-    if (max_order < block_lines) if max_order is not None else single_block(df, order, block_lines):
-        # Every group lies in block 0: nothing is carried between blocks.
-        out = scanned.withColumns({k: F.col(f"_in_{k}") for k in names})
-        return out.drop(blk, *[f"_{p}_{k}" for k in names for p in ("v", "in")])
-
-    # Per block: totals of the sums and the position of the last non-null
-    # value of each ``lasts`` expression (plain hash aggregates, no sort).
+    # One row per block: totals of the sums and the last non-null values.
     blocks = staged.groupBy(group, blk).agg(
-        F.count(F.lit(1)).alias("_rows"),
         *[F.sum(f"_v_{k}").alias(f"_b_{k}") for k in sums],
-        *[F.max(F.when(F.col(f"_v_{k}").isNotNull(), F.col(order))).alias(f"_p_{k}") for k in lasts],
+        *[F.max_by(f"_v_{k}", F.when(F.col(f"_v_{k}").isNotNull(), F.col(order))).alias(f"_b_{k}") for k in lasts],
     )
     w_prev = Window.partitionBy(group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(
         group,
         blk,
         *[F.sum(f"_b_{k}").over(w_prev).alias(f"_c_{k}") for k in sums],
-        *[F.max(f"_p_{k}").over(w_prev).alias(f"_p_{k}") for k in lasts],
+        *[F.last(f"_b_{k}", ignorenulls=True).over(w_prev).alias(f"_c_{k}") for k in lasts],
     )
-    # Fetch the carried values at their positions: the carry table has one
-    # row per block, so it is broadcast into a probe of the rows.
-    for k in lasts:
-        values = staged.select(group, F.col(order).alias(f"_p_{k}"), F.col(f"_v_{k}").alias(f"_c_{k}")).join(
-            F.broadcast(carry.select(group, f"_p_{k}").where(F.col(f"_p_{k}").isNotNull()).distinct()),
-            [group, f"_p_{k}"],
-            "inner",
-        )
-        carry = carry.join(values, [group, f"_p_{k}"], "left")
     joined = scanned.join(carry, [group, blk], "left")
     out = joined.withColumns(
         {
-            **{k: F.col(f"_in_{k}") + F.coalesce(F.col(f"_c_{k}"), F.lit(0)) for k in sums},
+            **{
+                k: F.when(F.col(f"_in_{k}").isNull(), F.col(f"_c_{k}")).otherwise(
+                    F.col(f"_in_{k}") + F.coalesce(F.col(f"_c_{k}"), F.lit(0))
+                )
+                for k in sums
+            },
             **{k: F.coalesce(F.col(f"_in_{k}"), F.col(f"_c_{k}")) for k in lasts},
         }
     )
-    drop = [blk] + [f"_{p}_{k}" for k in names for p in ("v", "in", "c", "p")]
+    drop = [blk] + [f"_{p}_{k}" for k in names for p in ("v", "in", "c")]
     return out.drop(*drop)

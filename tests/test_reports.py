@@ -1,6 +1,7 @@
 """Report flattening on small invented exports (all names and values are made up for the tests)."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -175,3 +176,33 @@ def test_block_size_does_not_change_results(spark):
     small, audit_small = reports.combine_sales_reports(lines, RULES, block_lines=3)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, small.collect()))
     assert sorted(map(tuple, audit_whole.collect())) == sorted(map(tuple, audit_small.collect()))
+
+
+def test_lines_are_dealt_by_file_and_block(spark, capsys):
+    """Without broadcasts, every shuffle that carries lines goes by file and block."""
+    lines = spark.createDataFrame(
+        [
+            ("SalesbyItemDetail.csv", i, line, "S1", None)
+            for i, line in enumerate(
+                ["Item,Date,Qty. Sold,Document Number,Type", "Soup,,,,", ",1/2/2024,1,D1,Sale", ",1/3/2024,2,D2,Sale"], 1
+            )
+        ],
+        "file_name string, line_no long, line string, shop_code string, landed_at timestamp",
+    )
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        spark.conf.set(names[0], "-1")
+        spark.conf.set(names[1], "false")
+        body, files = reports.body_lines(lines, block_lines=2)
+        filled = reports.with_product_heading(
+            reports.accepted_lines(body, reports.file_status(body, files)), block_lines=2
+        )
+        filled.explain("formatted")
+        assert [r.heading for r in filled.orderBy("line_no").collect()] == ["Soup"] * 3
+    finally:
+        for n, value in before.items():
+            spark.conf.set(n, value)
+    shuffle = r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)"
+    keys = [keys for columns, keys in re.findall(shuffle, capsys.readouterr().out) if "qty_text" in columns]
+    assert keys and all("_block" in k for k in keys), keys
