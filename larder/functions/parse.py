@@ -23,11 +23,6 @@ ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd")
 DATE_LAYOUTS = (MONTH_FIRST, ISO_DATE)
 
 
-def is_plain_number(col: Column) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return strip_space(col).rlike(PLAIN_NUMBER)
-
-
 def parse_number(col: Column, dtype: str = QUANTITY_TYPE) -> Column:
     """Trimmed plain decimal number as ``dtype``; anything else is null.
 
@@ -51,7 +46,3 @@ def parse_date(col: Column, layouts=DATE_LAYOUTS) -> Column:
     return F.coalesce(
         *[F.when(text.rlike(shape), F.try_to_date(text, fmt)) for shape, fmt in layouts]
     )
-
-
-def is_valid_date(col: Column, layouts=DATE_LAYOUTS) -> Column:
-    return parse_date(col, layouts).isNotNull()

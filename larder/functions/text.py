@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +21,5 @@ def clean_text(col: Column) -> Column:
 
 
 def normalize_column_name(name: str) -> str:
-    """Header name to snake case: ``' Qty. Sold '`` becomes ``'qty_sold'``."""
-    name = name.strip().replace("\ufeff", "").lower()
-    name = re.sub(r"\s+", "_", name)
-    return name.replace(".", "")
+    """A header's words in snake case, without dots: ``' Qty. Sold '`` becomes ``'qty_sold'``."""
+    return "_".join(name.lower().replace(".", "").split())

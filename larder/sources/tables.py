@@ -17,44 +17,43 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``folder``, optionally only ``columns``."""
-    df = spark.read.parquet(table_path(folder, name))
-    if columns is not None:
-        columns = list(columns)
-        require_columns(df, columns, name)
-        df = df.select(*columns)
-    return df
-
-
-def require_columns(df: DataFrame, required: Iterable[str], label: str) -> DataFrame:
-    """Fail naming ``label`` and every missing column; else return ``df``."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"{label}: missing required columns {missing}")
-    return df
+#: The columns that jobs use of each table; tables may have more.
+TABLE_COLUMNS = {
+    "report_lines": ("file_name", "line_no", "line", "shop_code", "landed_at"),
+    "stock_counts": ("shop_code", "ingredient", "stock", "date"),
+    "purchase_lines": ("shop_code", "date", "ingredient", "ordered_qty", "expected_delivery", "received_date"),
+    "stock_policy": ("shop_code", "ingredient", "required_stock", "order_multiple"),
+    "category_keywords": ("rule_no", "match_kind", "keyword", "category"),
+}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, optional: Iterable[str] = ()) -> DataFrame:
+    """The declared columns of table ``name``; absent ``optional`` ones are null text."""
+    path = table_path(folder, name)
+    table = spark.read.parquet(path)
+    table = table.withColumns({c: F.lit(None).cast("string") for c in set(optional).difference(table.columns)})
+    absent = set(TABLE_COLUMNS[name]).difference(table.columns)
+    if absent:
+        raise ValueError(f"{path} has no {', '.join(sorted(absent))}; it has {', '.join(table.columns)}")
+    return table.select(*TABLE_COLUMNS[name])
 
 
 def report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "report_lines", ["file_name", "line_no", "line", "shop_code", "landed_at"])
+    return read_table(spark, folder, "report_lines")
 
 
 def stock_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stock_counts", ["shop_code", "ingredient", "stock", "date"])
+    return read_table(spark, folder, "stock_counts")
 
 
 def purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase lines; without a ``received_date`` column every line is unreceived."""
-    df = read_table(spark, folder, "purchase_lines")
-    if "received_date" not in df.columns:
-        df = df.withColumn("received_date", F.lit(None).cast("string"))
-    columns = ["shop_code", "date", "ingredient", "ordered_qty", "expected_delivery", "received_date"]
-    return require_columns(df, columns, "purchase_lines").select(*columns)
+    return read_table(spark, folder, "purchase_lines", optional=["received_date"])
 
 
 def stock_policy(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stock_policy", ["shop_code", "ingredient", "required_stock", "order_multiple"])
+    return read_table(spark, folder, "stock_policy")
 
 
 def category_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "category_keywords", ["rule_no", "match_kind", "keyword", "category"])
+    return read_table(spark, folder, "category_keywords")
