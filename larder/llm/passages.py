@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 16  # bytes that decide about a cut; a power of two
-MEAN_CHUNK = 24  # bytes between cuts, on average
-MIN_CHUNK = 16  # shorter chunks are too common to tell anything and go with their neighbours
+MEAN_CHUNK = 24  # bytes between cuts, on average, with those that do not count
+MIN_CHUNK = 16  # bytes; a cut that follows another one more closely does not count
 MIN_PASSAGE = 120  # bytes; shorter shared passages are left alone
 
 #: One random number for each byte value.
@@ -33,14 +33,15 @@ def cuts(data: bytes) -> np.ndarray:
     # the oldest byte has been shifted by WINDOW - 1, so higher bits depend on all of the window
     mixed = rolling * np.uint32(0x9E3779B1)
     found = np.flatnonzero(mixed < 2**32 // MEAN_CHUNK) + 1
-    return np.unique(np.concatenate([[0], found[found >= WINDOW], [len(data)]]))
+    found = found[found >= WINDOW]
+    apart = found[np.diff(found, prepend=-MIN_CHUNK) >= MIN_CHUNK]
+    return np.unique(np.concatenate([[0], apart, [len(data)]]))
 
 
 def chunks(data: bytes) -> list[tuple[int, int, int]]:
-    """Start, end and signed 64-bit digest of each chunk of at least ``MIN_CHUNK`` bytes."""
-    edges = cuts(data)
-    long = np.flatnonzero(np.diff(edges) >= MIN_CHUNK)
-    starts, ends = edges[long].tolist(), edges[long + 1].tolist()
+    """Start, end and signed 64-bit digest of each chunk; together they hold every byte."""
+    edges = cuts(data).tolist()
+    starts, ends = edges[:-1], edges[1:]
     digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts, ends)], np.uint64)
     return list(zip(starts, ends, digests.view(np.int64).tolist()))
 

@@ -211,6 +211,15 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert [len(r.passages) for r in rows] == [1, 1, 0, 0]
 
 
+def test_what_differs_between_shared_passages_stays(spark):
+    form = [" ".join(words(i, 40)) for i in range(40)]
+    names = [[f"<{x}>" for x in words(50, 40)], [f"[{x}]" for x in words(51, 40)]]
+    texts = ["".join(a + b for a, b in zip(form, own)) for own in names]
+    rows = passages.remove_shared_passages(frame(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].text == texts[0] and rows[1].n_removed_chars > len(texts[1]) / 2
+    assert [x for x in names[1] if x not in rows[1].text] == []
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
 def test_short_pieces_are_encoded_as_by_the_library(name):
     definition = read_text(f"{VOCABULARIES}/{name}.json")
