@@ -2,8 +2,9 @@
 
 Texts are cut where a rolling hash of the last bytes falls below a limit.
 Cuts depend on nearby content alone, so an insertion moves only the cuts
-around it and a shared passage is cut alike wherever it stands. Chunks found
-in more than one document are then joined into passages.
+around it and a shared passage is cut alike wherever it stands. What is looked
+up in other documents are runs of neighbouring chunks as long as a passage, so
+phrases that stand apart there never add up to one.
 """
 
 from __future__ import annotations
@@ -38,27 +39,34 @@ def cuts(data: bytes) -> np.ndarray:
     return np.unique(np.concatenate([[0], apart, [len(data)]]))
 
 
-def chunks(data: bytes) -> list[tuple[int, int, int]]:
-    """Start, end and signed 64-bit digest of each chunk; together they hold every byte."""
-    edges = cuts(data).tolist()
-    starts, ends = edges[:-1], edges[1:]
-    digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts, ends)], np.uint64)
-    return list(zip(starts, ends, digests.view(np.int64).tolist()))
+def runs(data: bytes) -> list[tuple[int, int, int]]:
+    """Start, end and signed 64-bit digest of runs of chunks of at least ``MIN_PASSAGE`` bytes.
 
-
-def _passages(data: bytes, shared: set[int]) -> list[tuple[int, int]]:
-    """Byte ranges of consecutive chunks that are all shared, if long enough."""
-    found: list[list[int]] = []
-    broken = True
-    for start, end, digest in chunks(data):
-        if digest not in shared:
-            broken = True
-        elif broken:
-            found.append([start, end])
-            broken = False
-        else:
-            found[-1][1] = end
-    return [(a, b) for a, b in found if b - a >= MIN_PASSAGE]
+    These are the shortest such run from each cut on and the shortest one up to
+    each cut: with both, the runs inside a shared passage reach its first and
+    its last cut.
+    """
+    edges = cuts(data)
+    after = np.searchsorted(edges, edges + MIN_PASSAGE)
+    before = np.searchsorted(edges, edges - MIN_PASSAGE, "right") - 1
+    onward, back = after < len(edges), before >= 0
+    found = set(zip(edges[onward].tolist(), edges[after[onward]].tolist()))
+    found.update(zip(edges[before[back]].tolist(), edges[back].tolist()))
+    ranges = sorted(found)
+    digests = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in ranges], np.uint64)
+    return [(a, b, digest) for (a, b), digest in zip(ranges, digests.view(np.int64).tolist())]
+
+
+def _passages(found: list[tuple[int, int, int]], shared: set[int]) -> list[tuple[int, int]]:
+    """Byte ranges of the shared ones of ``found``, overlapping ones joined."""
+    joined: list[tuple[int, int]] = []
+    for start, end, digest in found:
+        if digest in shared:
+            if joined and start < joined[-1][1]:
+                start, last = joined.pop()
+                end = max(end, last)
+            joined.append((start, end))
+    return joined
 
 
 def _characters(data: bytes, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -68,27 +76,27 @@ def _characters(data: bytes, ranges: list[tuple[int, int]]) -> list[tuple[int, i
     return [(place(a), place(b) - (b < len(data) and data[b] & 0xC0 == 0x80)) for a, b in ranges]
 
 
-def shared_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Chunks that texts of several ids contain, for each text that has them.
+def shared_runs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Runs of chunks that texts of several ids contain, for each text that has them.
 
-    Returns __id, __text (a digest), chunk, and whether the text's id is the
-    lowest one that has the chunk.
+    Returns __id, __text (a digest), run, and whether the text's id is the
+    lowest one that has the run.
     """
 
     @F.pandas_udf("array<long>")
     def digests(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({d for _, _, d in chunks(t.encode())}))
+        return texts.map(lambda t: list({d for _, _, d in runs(t.encode())}))
 
     each = docs.where(F.col(text).isNotNull() & F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).alias("__id"), F.hash(text).alias("__text"), F.explode(digests(text)).alias("chunk")
+        F.col(doc_id).alias("__id"), F.hash(text).alias("__text"), F.explode(digests(text)).alias("run")
     )
     owners = (
-        each.groupBy("chunk")
+        each.groupBy("run")
         .agg(F.min("__id").alias("owner"), F.max("__id").alias("last"))
         .where("owner < last")
-        .select("chunk", "owner")
+        .select("run", "owner")
     )
-    return each.join(owners, "chunk").select("__id", "__text", "chunk", (F.col("owner") == F.col("__id")).alias("first"))
+    return each.join(owners, "run").select("__id", "__text", "run", (F.col("owner") == F.col("__id")).alias("first"))
 
 
 def remove_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,11 +108,11 @@ def remove_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     shared; repeated rows of one id do not count as several documents.
     """
     shared = (
-        shared_chunks(docs, doc_id, text)
+        shared_runs(docs, doc_id, text)
         .groupBy("__id", "__text")
         .agg(
-            F.collect_set("chunk").alias("__shared"),
-            F.collect_set(F.when(~F.col("first"), F.col("chunk"))).alias("__elsewhere"),
+            F.collect_set("run").alias("__shared"),
+            F.collect_set(F.when(~F.col("first"), F.col("run"))).alias("__elsewhere"),
         )
     )
 
@@ -116,9 +124,10 @@ def remove_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 rows.append((t, [], 0))
                 continue
             data = t.encode()
-            ranges = _characters(data, _passages(data, set(known.tolist())))
+            found = runs(data)
+            ranges = _characters(data, _passages(found, set(known.tolist())))
             parts, done = [], 0
-            for a, b in _characters(data, _passages(data, set(other.tolist()))):
+            for a, b in _characters(data, _passages(found, set(other.tolist()))):
                 parts.append(t[done:a])
                 done = b
             short = "".join([*parts, t[done:]])

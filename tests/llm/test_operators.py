@@ -211,6 +211,13 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert [len(r.passages) for r in rows] == [1, 1, 0, 0]
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    phrases = [" ".join(words(i, 6)) for i in range(41)]
+    pairs = [f"{' '.join(words(100 + i, 9))}, {a} {b}" for i, (a, b) in enumerate(zip(phrases, phrases[1:]))]
+    rows = passages.remove_shared_passages(frame(spark, [*pairs, " ".join(phrases)])).collect()
+    assert [r.doc_id for r in rows if r.passages or r.n_removed_chars] == []
+
+
 def test_what_differs_between_shared_passages_stays(spark):
     form = [" ".join(words(i, 40)) for i in range(40)]
     names = [[f"<{x}>" for x in words(50, 40)], [f"[{x}]" for x in words(51, 40)]]
