@@ -105,6 +105,14 @@ def test_lines_of_many_sites_go_and_copied_texts_stay(spark):
     assert [r.text for r in cleaned.orderBy("doc_id").collect()] == own + [copied] * 12
 
 
+def test_common_lines_go_from_short_texts_too(spark):
+    menu = [" ".join(words(200 + i, 12)) for i in range(4)]
+    own = [" ".join(words(i, 3)) for i in range(12)]
+    texts = ["\n".join([menu[0], t, *menu[1:]]) for t in own] + ["\n".join(menu)]
+    rows = site_lines.remove_common_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed_lines) for r in rows] == [(t, 4) for t in [*own, ""]]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     r, texts = random.Random(3), []
     for i in range(12):
