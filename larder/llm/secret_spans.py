@@ -18,6 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: What stands between the lines of a key, also if it is quoted in source code or JSON.
+_BREAK = r"""([\x09\x0a\x0d\x20"']|\\[nr])"""
+_KEY_HEADER = r"(Proc-Type:\x20*4,ENCRYPTED|DEK-Info:\x20*[A-Z0-9-]+,[0-9A-Fa-f]+)"
+#: All up to the END line; without one, the lines of base64, of which the last may be short.
+_KEY_BODY = (
+    rf"(({_BREAK}|{_KEY_HEADER}|[A-Za-z0-9+/=])*-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+    rf"|({_BREAK}+{_KEY_HEADER})*({_BREAK}+[A-Za-z0-9+/=]{{16,}})+({_BREAK}+[A-Za-z0-9+/=]+)?)?"
+)
+
 #: Kind, pattern, and the pattern that a match must also fit to be kept (empty: any).
 #: Matches of a kind are leftmost, longest and do not overlap; dropped ones count as read.
 RULES = (
@@ -28,7 +37,7 @@ RULES = (
     ),
     ("access", r"AKIA[A-Z0-9]{14,}", ""),
     ("hex", r"[0-9a-f]{16,}", ""),
-    ("private_key", r"-----BEGIN\x20[A-Z\x20]*PRIVATE\x20KEY-----", ""),
+    ("private_key", r"-----BEGIN\x20[A-Z\x20]*PRIVATE\x20KEY-----" + _KEY_BODY, ""),
     ("hosting", r"gh[opsur]_[A-Za-z0-9]+", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     ("chat", r"xox[abprs]-[A-Za-z0-9-]+", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     (
@@ -98,6 +107,16 @@ def _reversed(tree: tuple) -> tuple:
     return (tree[0], parts[::-1] if tree[0] == "all" else parts)
 
 
+def _without_optional_end(tree: tuple) -> tuple:
+    """``tree`` without last parts that may be empty: they do not decide where a match can start."""
+    options = []
+    for _, parts in tree[1]:
+        while len(parts) > 1 and parts[-1][0] == "times" and parts[-1][2] == 0:
+            parts = parts[:-1]
+        options.append(("all", parts))
+    return ("any", options)
+
+
 class Automaton:
     """Transition rows of a minimal deterministic automaton for several patterns.
 
@@ -208,7 +227,8 @@ def compiled(rules: tuple) -> tuple[Automaton, Automaton]:
     """The marking and the measuring automaton of ``rules``, once for each worker."""
     trees = [parse(pattern) for _, pattern, _ in rules]
     kept = [parse(keep or pattern) for _, pattern, keep in rules]
-    return Automaton([_reversed(t) for t in trees], anchored=False), Automaton(trees + kept, anchored=True)
+    starts = [_reversed(_without_optional_end(t)) for t in trees]
+    return Automaton(starts, anchored=False), Automaton(trees + kept, anchored=True)
 
 
 def find_spans(text: str, rules: tuple = RULES) -> list[tuple[str, int, int]]:

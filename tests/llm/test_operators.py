@@ -79,6 +79,17 @@ def test_secrets_equal_regular_expressions():
         assert sorted(secret_spans.find_spans(text)) == sorted(expected), text
 
 
+def test_nothing_of_a_private_key_is_left(spark):
+    r = random.Random(8)  # the keys are random characters made up for the test
+    lines = ["".join(r.choices("ABCxyz019+/", k=64)) for _ in range(4)] + ["Ab3/x=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n"
+    keys = ["\n".join([begin, *lines, end]), "\n".join([begin, *lines]), "\\n".join([begin, *lines, end])]
+    keys += ["\r\n".join([begin, *lines, end]), "\n".join([begin, sealed, *lines, end]), begin]
+    rows = secret_spans.redact(frame(spark, [f"one {k} , two {k}" for k in keys])).collect()
+    assert {r.text for r in rows} == {"one [secret] , two [secret]"}
+
+
 def test_repeated_words_are_counted_once():
     r = random.Random(2)
     for _ in range(500):
