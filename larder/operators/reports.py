@@ -501,6 +501,26 @@ def overlapping_exports(sales: DataFrame) -> DataFrame:
     )
 
 
+def newest_per_shop_day(sales: DataFrame, status: DataFrame) -> DataFrame:
+    """Sales of each shop and day from one export only: the one that landed last.
+
+    Only exports with sales of that shop and day take part, so a rejected or
+    empty newer export replaces nothing. If several landed at once, the
+    greatest file name stays. All its rows of the day stay as they are.
+    """
+    day = ["shop_code", "date"]
+    landed = status.select("source_file", "shop_code", "landed_at")
+    newest = (
+        sales.select(*day, "source_file")
+        .distinct()
+        .join(landed, ["source_file", "shop_code"])
+        .groupBy(*day)
+        .agg(F.max(F.struct("landed_at", "source_file")).alias("newest"))
+        .select(*day, F.col("newest.source_file").alias("source_file"))
+    )
+    return sales.join(newest, [*day, "source_file"], "left_semi").select(*SALES_COLUMNS)
+
+
 def unknown_category_sales(sales: DataFrame, unknown: str = "Unknown") -> DataFrame:
     """Sales above any product heading, per file."""
     return (

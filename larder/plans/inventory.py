@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import consumption as cons
-from larder.operators import ledgers
+from larder.operators import item_days, ledgers
 from larder.operators import replenishment as repl
 from larder.sources import tables
 
@@ -160,3 +160,13 @@ def period_report_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjustment_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return cons.adjustment_alerts(period_report(spark, folder))
+
+
+def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each ingredient ran out, for how long, and what was on order then."""
+    return item_days.stockout_spells(counts(spark, folder), purchases(spark, folder))
+
+
+def placed_orders_vs_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order next to what the order rule would have suggested that day."""
+    return item_days.placed_orders_vs_policy(purchases(spark, folder), counts(spark, folder), policy(spark, folder))

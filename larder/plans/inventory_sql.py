@@ -347,3 +347,44 @@ PERIOD_REPORT_MONTHLY_SQL = _period_report_sql("month") + "\nSELECT * FROM repor
 ADJUSTMENT_ALERTS_SQL = _period_report_sql("week") + "\nSELECT * FROM report WHERE adjustment_count > 0"
 
 INVENTORY_PLANNING_RUN_SQL = ORDER_SUGGESTION_SQL
+
+STOCKOUT_SPELLS_SQL = f"""WITH {CLEAN_COUNTS}, {CLEAN_PURCHASES},
+days AS (SELECT shop_code, ingredient, date, max(stock) AS stock FROM clean_counts GROUP BY ALL),
+numbered AS (
+  SELECT *, row_number() OVER item - row_number() OVER kind AS run, lead(date) OVER item AS next_date
+  FROM days
+  WINDOW item AS (PARTITION BY shop_code, ingredient ORDER BY date),
+         kind AS (PARTITION BY shop_code, ingredient, stock <= 0 ORDER BY date)),
+spells AS (
+  SELECT shop_code, ingredient, min(date) AS start_date, max(date) AS last_zero_date,
+         arg_max(struct_pack(d := next_date), date).d AS restocked_date, CAST(count(*) AS BIGINT) AS counted_days
+  FROM numbered WHERE stock <= 0 GROUP BY shop_code, ingredient, run)
+SELECT s.*, CAST(date_diff('day', start_date, restocked_date) AS INTEGER) AS days_out,
+       {dec("""COALESCE((SELECT sum(p.ordered_qty) FROM clean_purchases p
+         WHERE p.shop_code = s.shop_code AND p.ingredient = s.ingredient AND p.date <= s.start_date
+           AND (p.received_date IS NULL OR p.received_date > s.start_date)), 0)""")} AS on_order_qty
+FROM spells s"""
+
+PLACED_ORDERS_VS_POLICY_SQL = f"""WITH {CLEAN_COUNTS}, {CLEAN_PURCHASES}, {POLICY},
+placed AS (
+  SELECT shop_code, ingredient, date AS order_date, {dec('sum(ordered_qty)')} AS ordered_qty
+  FROM clean_purchases WHERE date IS NOT NULL GROUP BY ALL),
+known AS (
+  SELECT o.*, pol.required_stock, COALESCE(pol.order_multiple, 1) AS multiple,
+         (SELECT max(struct_pack(d := c.date, s := c.stock)) FROM clean_counts c
+          WHERE c.shop_code = o.shop_code AND c.ingredient = o.ingredient AND c.date < o.order_date) AS latest,
+         {dec("""COALESCE((SELECT sum(p.ordered_qty) FROM clean_purchases p
+           WHERE p.shop_code = o.shop_code AND p.ingredient = o.ingredient AND p.date < o.order_date
+             AND (p.received_date IS NULL OR p.received_date >= o.order_date)), 0)""")} AS pending_order_qty
+  FROM placed o JOIN policy pol ON pol.shop_code = o.shop_code AND pol.ingredient = o.ingredient),
+needed AS (
+  SELECT *, {dec('COALESCE(latest.s, 0)')} AS current_stock,
+         {dec('greatest(required_stock - COALESCE(latest.s, 0) - pending_order_qty, 0)')} AS raw_qty
+  FROM known),
+suggested AS (
+  SELECT *, {dec("""CASE WHEN raw_qty <= 0 THEN 0 WHEN multiple <= 0 THEN raw_qty
+    ELSE floor(ceil(raw_qty / multiple) * multiple) END""")} AS suggested_order_qty
+  FROM needed)
+SELECT shop_code, ingredient, order_date, ordered_qty, current_stock, latest.d AS stock_count_date, pending_order_qty,
+       required_stock, suggested_order_qty, {dec('ordered_qty - suggested_order_qty')} AS excess_qty
+FROM suggested"""

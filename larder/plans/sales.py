@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from larder.functions.categories import load_rules
-from larder.operators import reports
+from larder.operators import baskets, reports
 from larder.operators import sales as ops
 from larder.operators.consumption import period_sales as _period_sales
+from larder.operators.joins import materialize
 from larder.plans.storage import save
 from larder.sources import tables
 
@@ -74,6 +75,17 @@ def combine_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
     return save(spark, table, "sales")
 
 
+def newest_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that count every shop day once; the combined table is written first, as it is read twice."""
+    table, status = reports.combine_sales_reports(lines(spark, folder), rules(spark, folder))
+    return reports.newest_per_shop_day(materialize(table, "sales"), status)
+
+
+def sales_without_reexports(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite and return the sales table in which overlapping exports count once."""
+    return save(spark, newest_sales(spark, folder), "sales_without_reexports")
+
+
 def report_header_lines(spark: SparkSession, folder: str) -> DataFrame:
     return reports.header_lines(lines(spark, folder)).select(
         "file_name", "header_line_no", "header_columns", "preamble_lines"
@@ -173,3 +185,13 @@ def approx_distinct_documents_monthly(spark: SparkSession, folder: str) -> DataF
 
 def shop_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return ops.shop_weekly_ranking(sales(spark, folder))
+
+
+def product_pair_counts_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """How many receipts of each shop hold both of two products, for all pairs."""
+    return baskets.product_pair_counts(sales(spark, folder))
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products draw which others onto the same receipt across the chain."""
+    return baskets.basket_rules(sales(spark, folder))

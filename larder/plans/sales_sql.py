@@ -232,3 +232,25 @@ per AS (SELECT {week('date')} AS period_start, shop_code, {dec('sum(revenue)')}
 SELECT period_start, rank, shop_code, revenue FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY period_start ORDER BY revenue DESC, shop_code) AS INTEGER) AS rank
   FROM per WHERE revenue IS NOT NULL) WHERE rank <= 10"""
+
+NEWEST_SALES = f"""{PARSED},
+landed_days AS (
+  SELECT s.shop_code, s.date, s.source_file, row_number() OVER (
+    PARTITION BY s.shop_code, s.date ORDER BY f.landed_at DESC, s.source_file DESC) AS place
+  FROM (SELECT DISTINCT shop_code, date, source_file FROM sales) s
+  JOIN file_list f ON f.file_name = s.source_file AND f.shop_code = s.shop_code),
+newest_sales AS (
+  SELECT s.* FROM sales s JOIN landed_days d
+    ON d.shop_code = s.shop_code AND d.date = s.date AND d.source_file = s.source_file AND d.place = 1)"""
+
+SALES_WITHOUT_REEXPORTS_SQL = f"WITH {NEWEST_SALES} SELECT {SALES_COLUMNS} FROM newest_sales"
+
+RECEIPTS = f"""{PARSED},
+receipts AS (
+  SELECT DISTINCT shop_code, document_number, {clean('product_name')} AS product
+  FROM sales WHERE document_number IS NOT NULL AND product_name IS NOT NULL)"""
+
+PRODUCT_PAIR_COUNTS_BOUNDED_SQL = f"""WITH {RECEIPTS}
+SELECT shop_code, a.product AS product_a, b.product AS product_b, CAST(count(*) AS BIGINT) AS documents
+FROM receipts a JOIN receipts b USING (shop_code, document_number)
+WHERE a.product < b.product GROUP BY ALL"""

@@ -104,6 +104,22 @@ def test_copies_in_two_files_both_stay(spark):
         ("SalesbyItemDetail_S000001_2026-02 (1).csv", "SalesbyItemDetail_S000001_2026-02.csv", 4)]
 
 
+def test_newest_export_of_each_shop_day(spark):
+    a, b, c, d = (f"SalesbyItemDetail_S000001_2026-02 ({i}).csv" for i in range(4))
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 5)
+    landed = {a: (BASIC, late), b: (REORDERED, late), c: (BASIC, early), d: (NO_HEADER, dt.datetime(2026, 3, 9))}
+    lines = lines_df(spark, {name: text for name, (text, _) in landed.items()})
+    when = F.create_map(*(F.lit(x) for name, (_, at) in landed.items() for x in (name, at)))
+    sales, status = reports.combine_sales_reports(lines.withColumn("landed_at", when[F.col("file_name")]), RULES)
+    newest = reports.newest_per_shop_day(sales, status)
+    # Of the two that landed last, the greater name stays wherever it has sales; the rejected one replaces nothing.
+    days = {name: {r.date for r in sales.where(F.col("source_file") == name).collect()} for name in (a, b)}
+    expected = {(day, b if day in days[b] else a) for day in days[a] | days[b]}
+    assert {(r.date, r.source_file) for r in newest.collect()} == expected
+    assert newest.where(F.col("source_file") == b).exceptAll(sales.where(F.col("source_file") == b)).count() == 0
+    assert newest.where(F.col("source_file") == b).count() == sales.where(F.col("source_file") == b).count()
+
+
 def test_file_rules(spark):
     files = {
         "SalesbyItemDetail_S000001_2026-03.csv": NO_REVENUE,
