@@ -21,5 +21,5 @@ def clean_text(col: Column) -> Column:
 
 
 def normalize_column_name(name: str) -> str:
-    """A header's words in snake case, without dots: ``' Qty. Sold '`` becomes ``'qty_sold'``."""
-    return "_".join(name.lower().replace(".", "").split())
+    """A header's words in snake case, without dots or byte-order mark: ``' Qty. Sold '`` becomes ``'qty_sold'``."""
+    return "_".join(name.lower().replace(".", "").replace("\ufeff", "").split())

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.reports import csv_cells
@@ -17,13 +18,57 @@ def test_report_files_keep_names_and_lines(spark):
     assert rows == [(name, 1, "Item,Date", "S000001"), (name, 2, "", "S000001"), (name, 3, "Bread,", "S000001")]
 
 
-def test_ledger_csv_round_trip(spark):
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
-    df = spark.createDataFrame([('say ""hi"", twice', "3")], "`Item Name` string, Stock string")
+def test_quoted_line_breaks_make_one_record(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {
+        "a.csv": 'Item,Date\n"Soup, ""hot""\nand\n\nthick",1\n12" bowl,"x"\n"a","b\n""c"", d"\nlast,"x\ny"\n',
+        "b.csv": 'one,"never closed\ntwo\nthree',
+        "c.csv": "\n".join(f"line {i}" for i in range(3000)),
+    }
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for n, value in zip(names, ("4000", "1")):  # several splits for one file
+            spark.conf.set(n, value)
+        records = files.scan_report_files(spark, f"{folder}/*.csv", shop_from_folder=True).collect()
+    finally:
+        for n, value in before.items():
+            spark.conf.set(n, value)
+    found = {name: [(r.line_no, r.line) for r in sorted(records, key=lambda r: r.line_no) if r.file_name == name] for name in texts}
+    assert found["a.csv"] == [
+        (1, "Item,Date"),
+        (2, '"Soup, ""hot""\nand\n\nthick",1'),
+        (6, '12" bowl,"x"'),
+        (7, '"a","b\n""c"", d"'),
+        (9, 'last,"x\ny"'),
+    ]
+    assert found["b.csv"] == list(enumerate(texts["b.csv"].split("\n"), 1))
+    assert found["c.csv"] == list(enumerate(texts["c.csv"].split("\n"), 1))
+    assert {r.shop_code for r in records} == {folder.rsplit("/", 1)[1]}
+
+
+def test_table_csv_round_trip(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    values = [None, "", " ", " a ", "a,b", 'say "hi"', '"', '""', "x\ny", "\n", "\t", "é\u00a0", "\\", 'a\\"b', "NA", "\\N", "#c"]
+    df = spark.createDataFrame([(v, i, v) for i, v in enumerate(values)], "`first name` string, i int, last string")
     files.write_table_csv(df, path)
-    back = files.scan_ledger_csv(spark, path)
-    assert back.columns == ["item_name", "stock"]
-    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]
+    back = files.read_table_csv(spark, path, df.schema).orderBy("i").collect()
+    assert [tuple(r) for r in back] == [(v, i, v) for i, v in enumerate(values)]
+
+
+def test_ledger_csv(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger.csv"
+    with open(path, "w") as f:
+        f.write('\ufeff INGREDIENT ,Qty. Sold\n"two\nlines",NA\nNA,1\n,2\nna,3\n NA,4\n"say ""hi""", 5 \n')
+    table = files.scan_ledger_csv(spark, path, ["ingredient", "qty_sold"], optional=["received_date"], named=["ingredient"])
+    assert [tuple(r) for r in table.collect()] == [
+        ("two\nlines", "NA", None), (None, "1", None), (None, "2", None), ("na", "3", None), (" NA", "4", None), ('say "hi"', " 5 ", None)
+    ]
+    with pytest.raises(ValueError, match="stock"):
+        files.scan_ledger_csv(spark, path, ["ingredient", "stock"])
 
 
 def test_csv_cells_of_any_length(spark):
