@@ -1,5 +1,9 @@
 """Inventory jobs over a folder holding ``stock_counts``, ``purchase_lines``
-and ``stock_policy`` (plus the report tables for the period report)."""
+and ``stock_policy`` (plus the report tables for the period report).
+
+Jobs whose result other teams read as a table overwrite that table and return
+it. The plans they are made of (``counts``, ``purchases``, ``intervals``,
+``report``, ``suggestions``) write nothing."""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import consumption as cons
 from larder.operators import item_days, ledgers
 from larder.operators import replenishment as repl
+from larder.plans.storage import save
 from larder.sources import tables
 
 
@@ -24,7 +29,9 @@ def policy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_stock_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return counts(spark, folder)
+    """Overwrite the typed count table, and the quarantine of dropped rows with their reasons."""
+    save(spark, stock_count_rejects(spark, folder), "stock_count_rejects")
+    return save(spark, counts(spark, folder), "stock_counts")
 
 
 def stock_count_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +39,8 @@ def stock_count_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return purchases(spark, folder)
+    """Overwrite the typed purchase table."""
+    return save(spark, purchases(spark, folder), "purchase_lines")
 
 
 def purchase_line_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,12 +55,17 @@ def receipts_between_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cons.receipts_between_counts(counts(spark, folder), purchases(spark, folder))
 
 
-def stock_consumption(spark: SparkSession, folder: str, period: str = "week") -> DataFrame:
+def intervals(spark: SparkSession, folder: str, period: str = "week") -> DataFrame:
     return cons.stock_consumption(counts(spark, folder), purchases(spark, folder), period)
 
 
+def stock_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite the interval table."""
+    return save(spark, intervals(spark, folder), "stock_consumption")
+
+
 def period_consumption(spark: SparkSession, folder: str, period: str = "week") -> DataFrame:
-    return cons.period_consumption(stock_consumption(spark, folder, period))
+    return cons.period_consumption(intervals(spark, folder, period))
 
 
 def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +86,7 @@ def consumption_week_over_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_consumption_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return cons.consumption_rate_quantiles(stock_consumption(spark, folder))
+    return cons.consumption_rate_quantiles(intervals(spark, folder))
 
 
 def latest_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,14 +134,19 @@ def recent_consumption(spark: SparkSession, folder: str, n: int = 4) -> DataFram
     return repl.recent_consumption(periods, repl.recent_periods(periods, n))
 
 
-def order_suggestion(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
+def suggestions(spark: SparkSession, folder: str, n: int = 4) -> DataFrame:
     c, p = counts(spark, folder), purchases(spark, folder)
     periods = cons.period_consumption(cons.stock_consumption(c, p))
     return repl.order_suggestion(policy(spark, folder), c, p, periods, n)
 
 
+def order_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite the order suggestion table."""
+    return save(spark, suggestions(spark, folder), "order_suggestion")
+
+
 def order_suggestion_top30(spark: SparkSession, folder: str) -> DataFrame:
-    return repl.top_suggestions_per_shop(order_suggestion(spark, folder), 30)
+    return repl.top_suggestions_per_shop(suggestions(spark, folder), 30)
 
 
 def uncounted_policy_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,26 +158,32 @@ def unpolicied_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chain_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return repl.chain_order_totals(order_suggestion(spark, folder))
+    return repl.chain_order_totals(suggestions(spark, folder))
 
 
 def stock_days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
-    return repl.stock_days_of_cover(order_suggestion(spark, folder))
+    return repl.stock_days_of_cover(suggestions(spark, folder))
 
 
-def period_report(spark: SparkSession, folder: str, period: str = "week") -> DataFrame:
+def report(spark: SparkSession, folder: str, period: str = "week") -> DataFrame:
     from larder.plans.sales import sales_or_empty
 
-    report = cons.period_report(stock_consumption(spark, folder, period), sales_or_empty(spark, folder), period)
-    return cons.sort_period_report(report)
+    return cons.period_report(intervals(spark, folder, period), sales_or_empty(spark, folder), period)
+
+
+def period_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite the period report and adjustment alert tables; the report is returned in order."""
+    table = save(spark, report(spark, folder), "period_report")
+    save(spark, cons.adjustment_alerts(table), "adjustment_alerts")
+    return cons.sort_period_report(table)
 
 
 def period_report_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return period_report(spark, folder, "month")
+    return cons.sort_period_report(report(spark, folder, "month"))
 
 
 def adjustment_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return cons.adjustment_alerts(period_report(spark, folder))
+    return cons.adjustment_alerts(report(spark, folder))
 
 
 def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:

@@ -193,7 +193,7 @@ def refresh_order_suggestion(spark: SparkSession, folder: str, table_dir: str) -
         current.write.mode("overwrite").parquet(fp_dir)
     live = current.where(F.col("policy_rows") > 0).select("shop_code")
     if not _exists(spark, f"{table_dir}/suggestions"):
-        return spark.createDataFrame([], inventory.order_suggestion(spark, folder).schema)
+        return spark.createDataFrame([], inventory.suggestions(spark, folder).schema)
     table = spark.read.parquet(f"{table_dir}/suggestions").join(live, "shop_code", "left_semi")
     return table.select(*repl.SUGGESTION_COLUMNS)
 

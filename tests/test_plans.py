@@ -9,7 +9,7 @@ from larder.plans import inventory, sales
 from tests.compare import assert_same_rows
 from larder.plans import inventory_sql
 
-JOBS = [sales.sales, sales.period_sales, inventory.stock_consumption, inventory.order_suggestion,
+JOBS = [sales.sales, sales.period_sales, inventory.intervals, inventory.suggestions,
         sales.top_products_weekly, sales.overlapping_exports, inventory.rolling_recent_consumption]
 
 
@@ -41,8 +41,8 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        assert_same_rows(inventory.order_suggestion(spark, folder), folder, inventory_sql.ORDER_SUGGESTION_SQL)
+        assert_same_rows(inventory.suggestions(spark, folder), folder, inventory_sql.ORDER_SUGGESTION_SQL)
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        assert_same_rows(inventory.stock_consumption(spark, folder), folder, inventory_sql.STOCK_CONSUMPTION_SQL)
+        assert_same_rows(inventory.intervals(spark, folder), folder, inventory_sql.STOCK_CONSUMPTION_SQL)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
