@@ -342,3 +342,33 @@ def consumption_rate_quantiles(intervals: DataFrame, accuracy: int = 10_000) ->
     return intervals.groupBy("ingredient").agg(F.count(F.lit(1)).alias("intervals"), q.alias("q")).select(
         "ingredient", "intervals", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+def usage_benchmark(periods: DataFrame, units: DataFrame) -> DataFrame:
+    """Each shop's usage of an ingredient per unit sold, next to the chain's median.
+
+    ``units`` are the shops' ``daily_units``. Only weeks in which a shop sold
+    more than it took back count, for usage and units alike. Every shop weighs
+    the same in the median, which is exact: one value per shop is gathered for
+    an ingredient. ``usage_ratio`` is null where the median is 0.
+    """
+    weekly = (
+        units.groupBy("shop_code", period_start(F.col("date"), "week").alias("period_start"))
+        .agg(_dec(F.sum("units")).alias("units"))
+        .where(F.col("units") > 0)
+    )
+    shops = (
+        periods.join(weekly, ["shop_code", "period_start"])
+        .groupBy(*KEY)
+        .agg(
+            F.count(F.lit(1)).alias("weeks"),
+            _dec(F.sum("consumption_for_average")).alias("consumption"),
+            _dec(F.sum("units")).alias("units_sold"),
+        )
+        .withColumn("usage_per_unit", F.col("consumption").cast("double") / F.col("units_sold").cast("double"))
+    )
+    chain = shops.groupBy("ingredient").agg(F.count(F.lit(1)).alias("shops"), F.median("usage_per_unit").alias("chain_median"))
+    ratio = F.when(F.col("chain_median") != 0, F.col("usage_per_unit") / F.col("chain_median"))
+    return shops.join(chain, "ingredient").select(
+        *KEY, "weeks", "consumption", "units_sold", "usage_per_unit", "shops", "chain_median", ratio.alias("usage_ratio")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators import consumption as cons
 from larder.operators import item_days, ledgers
 from larder.operators import replenishment as repl
+from larder.operators.forecast import daily_units
 from larder.plans.storage import save
 from larder.sources import tables
 
@@ -194,3 +195,11 @@ def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
 def placed_orders_vs_policy(spark: SparkSession, folder: str) -> DataFrame:
     """Every order next to what the order rule would have suggested that day."""
     return item_days.placed_orders_vs_policy(purchases(spark, folder), counts(spark, folder), policy(spark, folder))
+
+
+def ingredient_usage_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's ingredient usage per unit sold, compared with the chain's median."""
+    from larder.plans.sales import newest_sales
+
+    units = daily_units(newest_sales(spark, folder))
+    return cons.usage_benchmark(period_consumption(spark, folder), units)

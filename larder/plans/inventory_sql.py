@@ -9,6 +9,7 @@ statement of the rules that the Spark jobs compute in a scalable way.
 
 from __future__ import annotations
 
+from larder.plans.sales_sql import NEWEST_SALES
 from larder.plans.sql_text import clean, date, dec, month, num, strip, week
 
 RAW_COUNTS = f"""raw_counts AS (
@@ -388,3 +389,16 @@ suggested AS (
 SELECT shop_code, ingredient, order_date, ordered_qty, current_stock, latest.d AS stock_count_date, pending_order_qty,
        required_stock, suggested_order_qty, {dec('ordered_qty - suggested_order_qty')} AS excess_qty
 FROM suggested"""
+
+INGREDIENT_USAGE_BENCHMARK_SQL = f"""WITH {CONSUMPTION}, {NEWEST_SALES},
+weekly AS (
+  SELECT shop_code, {week('date')} AS period_start, {dec('sum(COALESCE(qty_sold, 0))')} AS units
+  FROM newest_sales GROUP BY ALL HAVING sum(COALESCE(qty_sold, 0)) > 0),
+shops AS (
+  SELECT shop_code, ingredient, CAST(count(*) AS BIGINT) AS weeks,
+         {dec('sum(consumption_for_average)')} AS consumption, {dec('sum(units)')} AS units_sold,
+         CAST(sum(consumption_for_average) AS DOUBLE) / CAST(sum(units) AS DOUBLE) AS usage_per_unit
+  FROM periods JOIN weekly USING (shop_code, period_start) GROUP BY ALL)
+SELECT *, CAST(count(*) OVER item AS BIGINT) AS shops, median(usage_per_unit) OVER item AS chain_median,
+       usage_per_unit / nullif(median(usage_per_unit) OVER item, 0) AS usage_ratio
+FROM shops WINDOW item AS (PARTITION BY ingredient)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from larder.functions.categories import load_rules
-from larder.operators import baskets, reports
+from larder.operators import baskets, forecast, reports
 from larder.operators import sales as ops
 from larder.operators.consumption import period_sales as _period_sales
 from larder.operators.joins import materialize
@@ -195,3 +195,8 @@ def product_pair_counts_bounded(spark: SparkSession, folder: str) -> DataFrame:
 def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which products draw which others onto the same receipt across the chain."""
     return baskets.basket_rules(sales(spark, folder))
+
+
+def daily_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's units per day for the next four weeks, and a test over the last four."""
+    return forecast.forecast_daily_units(materialize(forecast.daily_units(newest_sales(spark, folder)), "daily-units"))
