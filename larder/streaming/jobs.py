@@ -141,7 +141,8 @@ def start_stock_consumption(
     stores its raw rows, then re-derives the intervals of every shop and
     ingredient it touched from all rows of that item so far, replacing the
     item's partition. A late count therefore splits the interval it falls
-    in, and no interval from before the split survives.
+    in, and no interval from before the split survives. Partitions are named by
+    a digest of shop and ingredient, as a folder's name cannot hold every name.
     """
     counts = _source(spark, counts_source, STOCK_COUNTS_SCHEMA, files_per_batch).withColumn("kind", F.lit("count"))
     purchases = _source(spark, purchases_source, PURCHASE_LINES_SCHEMA, files_per_batch).withColumn(
@@ -154,7 +155,7 @@ def start_stock_consumption(
         stored = spark.read.parquet(f"{out_dir}/ledger/batch_id={batch_id}")
         touched = (
             stored.where(F.col("ingredient").isNotNull())
-            .select("shop_code", clean_text(F.col("ingredient")).alias("ingredient"))
+            .select(F.xxhash64("shop_code", clean_text(F.col("ingredient"))).alias("item"))
             .distinct()
         )
         if touched.limit(1).count() == 0:
@@ -164,13 +165,15 @@ def start_stock_consumption(
         p = ledgers.clean_purchase_lines(
             ledger.where(F.col("kind") == "purchase").select(*ledgers.PURCHASE_COLUMNS)
         )
-        c = c.join(touched, ["shop_code", "ingredient"], "left_semi")
-        p = p.join(touched, ["shop_code", "ingredient"], "left_semi")
+        item = F.xxhash64("shop_code", "ingredient")
+        c = c.withColumn("item", item).join(touched, "item", "left_semi").drop("item")
+        p = p.withColumn("item", item).join(touched, "item", "left_semi").drop("item")
         (
             cons.stock_consumption(c, p)
+            .withColumn("item", item)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("shop_code", "ingredient")
+            .partitionBy("item")
             .parquet(f"{out_dir}/intervals")
         )
 
