@@ -64,6 +64,7 @@ is_plain = re.compile(r" ?[!-{}~À-ÖØ-öø-ÿ]+").fullmatch
 #: themselves, the others as those from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(BYTE_CHARACTERS[0x20])
 
 
 def piece_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
@@ -80,8 +81,11 @@ def piece_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
     model = tokenizer.model.tokenize
 
     def plain(piece: str) -> list[int]:
-        found = parts(piece.lower() if lower else piece)
-        return [t.id for p in found for t in model(p.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        piece = piece.lower() if lower else piece
+        if piece.isascii():  # printable ASCII is written as itself, and letters alone are one part
+            found = [piece] if piece.isalpha() else parts(piece)
+            return [t.id for p in found for t in model(p.replace(" ", _SPACE))]
+        return [t.id for p in parts(piece) for t in model(p.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
 
     def encode(pieces: list[str]) -> list[list[int]]:
         others = [p for p in pieces if not is_plain(p)]
