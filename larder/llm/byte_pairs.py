@@ -21,7 +21,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Longest text, in characters, that is handed to the encoder in one call if it can be cut.
 PART_CHARS = 100_000
 
+#: Shortest run of white space, in characters, that is kept from the pattern,
+#: whose search goes back through a run and can exhaust the stack.
+LONG_BLANK = 50_000
+
 _next_cut = re.compile(r" (?=\S)").search
+_long_blanks = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}+" % LONG_BLANK).finditer
 
 
 @lru_cache(maxsize=4)
@@ -47,8 +52,19 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 
 def encode(ranks: str, text: str, size: int = PART_CHARS) -> list[int]:
-    encoding = load_encoding(ranks)
-    return [i for part in parts(text, size) for i in encoding.encode_ordinary(part)]
+    """The token ids of ``text``.
+
+    A run of white space is one match of the pattern, but for its last
+    character if something visible follows. Very long runs are cut out by that
+    rule and encoded as the one match that they are.
+    """
+    encoding, ids, start = load_encoding(ranks), [], 0
+    for blank in _long_blanks(text):
+        end = blank.end() - (blank.end() < len(text))
+        ids += [i for part in parts(text[start : blank.start()], size) for i in encoding.encode_ordinary(part)]
+        ids += encoding._encode_single_piece(text[blank.start() : end])
+        start = end
+    return ids + [i for part in parts(text[start:], size) for i in encoding.encode_ordinary(part)]
 
 
 def decode(ranks: str, ids: list[int]) -> bytes:

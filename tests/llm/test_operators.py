@@ -260,3 +260,15 @@ def test_memo_forgets_pieces_but_never_changes_a_value():
     for pieces in (["a", "bb"], ["a", "ccc", "ccc"], ["dddd", "a", "eeeee"], ["bb", "a"]):
         assert memo(pieces) == list(map(len, pieces))
     assert asked.count("a") == 1 and asked.count("bb") == 2
+
+
+def test_very_long_white_space_encodes():
+    ranks = read_text(f"{VOCABULARIES}/byte_bpe_multi_50k.tiktoken")
+    whole = byte_pairs.load_encoding(ranks).encode_ordinary
+    for blank in (" ", "\n", " \n", "\u00a0\t", "\u3000"):
+        for text in ("{}", "a{}", "{}b", "a.{}b c", "a{}!", "a{}1{}", "a{} b"):
+            text = text.replace("{}", blank * 60_000)
+            assert byte_pairs.encode(ranks, text) == whole(text)
+    text = "one" + " " * 2_000_000 + "two"
+    ids = byte_pairs.encode(ranks, text)
+    assert byte_pairs.decode(ranks, ids).decode() == text
