@@ -28,6 +28,7 @@ SKETCH_LONGS = 16  # of 64 bits, in the short sketches
 COMMON = 20  # documents beyond which a segment counts as common
 MAX_COMMON = 200_000  # common segments that are told apart; bounds what is broadcast
 MISS = 1e-12  # chance that segments left out of the join would have been the only shared ones
+FILTER_BITS = 2**26  # of the filter that keeps texts without candidates in place; 8 MB are broadcast
 
 PROFILE = "n_shingles long, set_id long, sketch array<long>, segments array<long>"
 
@@ -57,7 +58,7 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
-def segments(found: np.ndarray, common: np.ndarray, deeper: int = 1) -> np.ndarray:
+def segments(found: np.ndarray, common: np.ndarray, deeper: int = 1, miss: float = MISS) -> np.ndarray:
     """The segments by which a set of shingles is looked up.
 
     The full sketch has 2**32 bits in each segment, so a segment is known by
@@ -65,7 +66,7 @@ def segments(found: np.ndarray, common: np.ndarray, deeper: int = 1) -> np.ndarr
     sets: rare ones first, then ``common`` ones, then those without any bit.
     Similar sets differ in at most ``apart`` segments, so they share one of
     the first ``apart + 1``. Fewer suffice if so many rare ones are shared
-    that missing them all has a chance below ``MISS``.
+    that missing them all has a chance below ``miss``; with 0 all are taken.
 
     Sizes are cut into bands by powers of 4, each with its own number of
     segments; a set near the top of its band is looked up in the next one too.
@@ -87,8 +88,8 @@ def segments(found: np.ndarray, common: np.ndarray, deeper: int = 1) -> np.ndarr
         rare = int(len(held) - is_common.sum())
         shared = len(held) * math.exp(-apart / count) - (len(held) - rare)  # rare ones that similar sets share
         needed = apart + 1
-        if 0 < shared < rare:
-            needed = min(needed, math.ceil(math.log(MISS) / math.log1p(-shared / (2 * rare - shared))))
+        if miss and 0 < shared < rare:
+            needed = min(needed, math.ceil(math.log(miss) / math.log1p(-shared / (2 * rare - shared))))
         needed *= deeper
         ranked = np.concatenate([held[~is_common], held[is_common]])[:needed]
         if len(ranked) < min(needed, apart + 1):
@@ -132,7 +133,7 @@ def _common_segments(docs: DataFrame, text: str) -> np.ndarray:
     return np.sort(top.select("segment").toPandas()["segment"].to_numpy(np.int64).view(np.uint64))
 
 
-def _profiles(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _profiles(docs: DataFrame, doc_id: str, text: str, miss: float) -> DataFrame:
     """Size, digest, short sketch and looked-up segments of every row's set of shingles."""
     common = docs.sparkSession.sparkContext.broadcast(_common_segments(docs, text))
 
@@ -142,7 +143,7 @@ def _profiles(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         for t in texts:
             found = shingles(t)
             digest = np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)
-            rows.append((len(found), digest, sketch(found), segments(found, common.value)))
+            rows.append((len(found), digest, sketch(found), segments(found, common.value, miss=miss)))
         return pd.DataFrame(rows, columns=["n_shingles", "set_id", "sketch", "segments"])
 
     profiles = docs.select(
@@ -164,14 +165,29 @@ def _likely() -> Column:
     return (100 * smaller >= PERCENT * larger) & ((100 + PERCENT) * bits <= (100 - PERCENT) * (smaller + larger))
 
 
+def _probably_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of the rows whose ``text_id`` is not in ``wanted``.
+
+    Wanted ids set bits in a table of fixed size, so that other texts are left
+    out where they are read and need not be shuffled. The more ids there are,
+    the more other texts slip through; none that is wanted is ever left out.
+    """
+    place = F.pmod("text_id", F.lit(FILTER_BITS)) + 1
+    number, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    table = wanted.groupBy(number.alias("__number")).agg(F.bitmap_construct_agg(position).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.shiftright(position, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, position.bitwiseAND(7).cast("int")) == 1
+    return texts.join(F.broadcast(table), number == F.col("__number")).where(is_set).select(texts.columns)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Those of the distinct ``pairs`` of sets that are similar."""
     known = sets.select("set_id", "n_shingles", "text_id", "sketch")
     likely = pairs.join(_side(known, "a"), "a").join(_side(known, "b"), "b").where(_likely())
     likely = materialize(likely.select("a", "b", "a_text_id", "b_text_id"), "pairs")
-    wanted = likely.select(F.explode(F.array("a_text_id", "b_text_id")).alias("text_id")).distinct()
+    wanted = materialize(likely.select(F.explode(F.array("a_text_id", "b_text_id")).alias("text_id")).distinct(), "wanted")
     texts = (
-        docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
+        _probably_in(docs.select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text")), wanted)
         .join(wanted, "text_id", "left_semi")
         .groupBy("text_id")
         .agg(F.first("text").alias("text"))
@@ -190,20 +206,34 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str) -> Dat
     )
 
 
-def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _unsettled(held: DataFrame, links: DataFrame) -> DataFrame:
+    """Segment, set and component of the sets in segments that hold several components."""
+    found = connected_components(links).withColumnRenamed("node", "set_id")
+    placed = held.select("segment", "set_id").join(found, "set_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+    apart = placed.groupBy("segment").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return materialize(placed.join(apart.select("segment"), "segment", "left_semi"), "unsettled")
+
+
+def group_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", miss: float = MISS
+) -> DataFrame:
     """doc_id, text_id, n_shingles, set_id and component_id of every row of ``docs``.
 
     Rows are linked if their sets of shingles have a similarity of at least
     ``PERCENT``; ``component_id`` is the smallest id that links lead to. Rows
     without words are linked with nothing. Rows without an id take part, and
     have no component if no row in it has an id. Equal sets are compared once.
-
-    Sets that share a segment are first compared with the first and the last
-    of them alone, which settles most of a large group of copies. Only what is
-    still apart after that is compared pair by pair, and the short sketches rule
-    out most of it inside the join.
+    With a ``miss`` of 0 the join looks up every segment that could be the only
+    shared one; otherwise the chance of losing a link is below ``miss``.
+
+    Sets that share a segment are first compared with two of them alone: the
+    first one, and one that differs from segment to segment, so that a set
+    meets many members of a large group. This settles most near copies. Only
+    sets that are still in different groups after that are compared pair by
+    pair, each pair in the first segment that both have.
     """
-    profiles = _profiles(docs, doc_id, text)
+    profiles = _profiles(docs, doc_id, text, miss)
     rows = profiles.where("n_shingles > 0")
     sets = materialize(
         rows.groupBy("set_id").agg(
@@ -212,26 +242,24 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         ),
         "sets",
     )
-    held = sets.select("set_id", F.explode("segments").alias("segment"))
-    shared = held.groupBy("segment").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    held = sets.select("set_id", F.explode("segments").alias("segment")).repartition("segment")
+    hub = F.min_by("set_id", F.xxhash64("segment", "set_id")).alias("hub")
+    shared = held.groupBy("segment").agg(F.count("*").alias("n"), F.min("set_id").alias("low"), hub).where("n > 1")
     held = materialize(held.join(shared, "segment"), "segments")
-    ends = held.select(F.col("set_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    tried = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    tried = held.select(F.col("set_id").alias("a"), F.explode(F.array("low", "hub")).alias("b")).where("a != b")
+    tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = materialize(_links(tried, sets, docs, text), "links")
 
-    found = connected_components(links)
-    placed = held.select("segment", "set_id").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    apart = placed.groupBy("segment").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = placed.join(apart.select("segment"), "segment", "left_semi")
-    placed = materialize(placed.join(sets.select("set_id", "n_shingles", "sketch"), "set_id"), "apart")
+    unsettled = _unsettled(held, links)
+    own = unsettled.groupBy("set_id").agg(F.first("component").alias("component"), F.collect_list("segment").alias("own"))
+    own = own.join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
+    placed = materialize(own.withColumn("segment", F.explode("own")), "apart")
+    first_shared = F.expr("segment = array_min(array_intersect(a_own, b_own))")
     rest = (
         _side(placed, "a", "segment")
         .join(_side(placed, "b", "segment"), "segment")
-        .where(F.expr("a < b AND a_component != b_component") & _likely())
+        .where(F.expr("a < b AND a_component != b_component") & _likely() & first_shared)
         .select("a", "b")
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
     )
     links = links.unionByName(_links(rest, sets, docs, text))
 

@@ -147,6 +147,33 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.keep_one_of_each_group(frame(spark, texts)).count() == len(set(group))
 
 
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    r, base, compared = random.Random(9), words(0, 150), []
+    copies = [" ".join("new" + w if r.random() < 0.02 else w for w in base) for _ in range(400)]
+    links = near_duplicates._links
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    found = near_duplicates.group_near_duplicates(frame(spark, copies)).groupBy("component_id").count().collect()
+    assert max(x["count"] for x in found) > 350
+    assert compared[-1] < 400 * 10  # of 79,800 pairs
+
+
+def test_looking_up_all_segments_finds_the_same_groups(spark):
+    r, texts = random.Random(10), []
+    for i in range(20):
+        base = words(i, 200)
+        texts += [" ".join("new" + w if r.random() < 0.02 else w for w in base) for _ in range(4)]
+    sampled, whole = (
+        {(x.doc_id, x.component_id) for x in near_duplicates.group_near_duplicates(frame(spark, texts), miss=m).collect()}
+        for m in (near_duplicates.MISS, 0)
+    )
+    assert sampled == whole
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = components.connected_components(links).collect()
