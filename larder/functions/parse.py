@@ -17,9 +17,19 @@ QUANTITY_TYPE = "decimal(18,4)"
 # No thousands separators, exponents, units or words.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Accepted date layouts, tried in this order.
-MONTH_FIRST = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy")
-ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd")
+
+def _month_first(text: Column) -> Column:
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    return F.concat(F.substring(text, -4, 4), F.lit("-"), month_day)
+
+
+def _iso(text: Column) -> Column:
+    return text
+
+
+# Accepted date layouts, tried in this order: the form, and how its text becomes an ISO date.
+MONTH_FIRST = (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", _month_first)
+ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", _iso)
 DATE_LAYOUTS = (MONTH_FIRST, ISO_DATE)
 
 
@@ -28,8 +38,12 @@ def parse_number(col: Column, dtype: str = QUANTITY_TYPE) -> Column:
 
     ``1,200`` and ``12 cs`` are null: quantities get no separator stripping.
     """
-    text = strip_space(col)
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(dtype))
+
+    def plain(text: Column) -> Column:
+        return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(dtype))
+
+    # Most cells have no white space around them and need no trimming.
+    return F.coalesce(plain(col), plain(strip_space(col)))
 
 
 def parse_currency(col: Column, dtype: str = QUANTITY_TYPE) -> Column:
@@ -37,12 +51,13 @@ def parse_currency(col: Column, dtype: str = QUANTITY_TYPE) -> Column:
 
     ``-$5.00`` is -5 and ``"$1,350.00"`` is 1350; ``($5.00)`` is null.
     """
-    return parse_number(F.regexp_replace(col, r"[$,]", ""), dtype)
+    return parse_number(F.replace(F.replace(col, F.lit("$")), F.lit(",")), dtype)
 
 
 def parse_date(col: Column, layouts=DATE_LAYOUTS) -> Column:
     """Trimmed text in one of ``layouts`` that names a real calendar day."""
-    text = strip_space(col)
-    return F.coalesce(
-        *[F.when(text.rlike(shape), F.try_to_date(text, fmt)) for shape, fmt in layouts]
-    )
+
+    def day(text: Column) -> list[Column]:
+        return [F.when(text.rlike(shape), iso(text).try_cast("date")) for shape, iso in layouts]
+
+    return F.coalesce(*day(col), *day(strip_space(col)))

@@ -33,13 +33,13 @@ gathered on a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.calendar import with_calendar_parts
 from larder.functions.categories import CategoryRule, classify_product, display_name
 from larder.functions.parse import parse_currency, parse_date, parse_number
-from larder.functions.text import strip_space
+from larder.functions.text import clean_text, strip_space
 from larder.operators.joins import materialize
 from larder.operators.scan import BLOCK_COLUMN, BLOCK_LINES, block_of, cluster_by_block, ordered_scan
 
@@ -49,6 +49,15 @@ TOTAL_PREFIX = "Total -"
 TYPE_ALIASES = {"Type": "Transaction Type"}
 REQUIRED_COLUMNS = ["Item", "Date", "Qty. Sold", "Document Number", "Transaction Type"]
 
+CELL_COLUMNS = {
+    "item": "Item",
+    "date_text": "Date",
+    "qty_text": "Qty. Sold",
+    "revenue_text": "Revenue",
+    "document_number": "Document Number",
+    "transaction_type": "Transaction Type",
+}
+
 SALES_COLUMNS = [
     "category",
     "product_name",
@@ -65,6 +74,16 @@ SALES_COLUMNS = [
     "shop_code",
 ]
 
+SALE_VALUES = [
+    "category",
+    "product_name",
+    "qty_sold",
+    "revenue",
+    "date",
+    "document_number",
+    "transaction_type",
+]
+
 AUDIT_COLUMNS = ["source_file", "shop_code", "status", "row_count", "reason"]
 
 # One CSV cell, preceded by its separator: a quoted cell with doubled quotes
@@ -86,7 +105,12 @@ def csv_cells(line: Column) -> Column:
         quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
         return F.when(quoted, F.regexp_replace(c.substr(F.lit(2), F.length(c) - 2), '""', '"')).otherwise(c)
 
-    return F.transform(raw, unquote)
+    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ","))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether a line has nothing but spaces and tabs; only lines that start like one are searched."""
+    return ((text < "!") | (F.octet_length(text) <= 3)) & text.rlike(r"^[ \t]*$")
 
 
 def report_files(lines: DataFrame, prefix: str = REPORT_PREFIX, suffix: str = REPORT_SUFFIX) -> DataFrame:
@@ -98,7 +122,7 @@ def report_files(lines: DataFrame, prefix: str = REPORT_PREFIX, suffix: str = RE
 def _text(lines: DataFrame) -> DataFrame:
     """Drop the file's leading byte-order mark and mark blank lines."""
     text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\\ufeff", "")).otherwise(F.col("line"))
-    return lines.withColumn("text", text).withColumn("is_blank", F.col("text").rlike(r"^[ \t]*$"))
+    return lines.withColumn("text", text).withColumn("is_blank", is_blank(F.col("text")))
 
 
 def _is_header_like(text: Column) -> Column:
@@ -167,9 +191,14 @@ def _bound_names(header_columns: Column) -> Column:
     return F.transform(header_columns, rename)
 
 
-def _cell(cells: Column, names: Column, name: str) -> Column:
-    """Cell under header ``name``; null when the column or the cell is absent or empty."""
-    value = F.get(cells, F.array_position(names, F.lit(name)).cast("int") - 1)
+def _places(names: Column) -> Column:
+    """Where each used column stands in a file's lines; -1 when it is absent."""
+    return F.struct(*[(F.array_position(names, F.lit(c)).cast("int") - 1).alias(k) for k, c in CELL_COLUMNS.items()])
+
+
+def _cell(name: str) -> Column:
+    """The line's cell ``name``; null when the column or the cell is absent or empty."""
+    value = F.get("cells", F.col(f"places.{name}"))
     return F.when(value != "", value)
 
 
@@ -195,29 +224,27 @@ def parse_body(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFr
         F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias(BLOCK_COLUMN),
         "shop_code",
         "header_line_no",
-        "bound_columns",
+        (last_block > 0).alias("in_blocks"),
+        F.size("bound_columns").alias("n_columns"),
+        _places(F.col("bound_columns")).alias("places"),
     )
     raw = report_files(lines).select("file_name", "line_no", "line")
     unmarked = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\\ufeff", "")).otherwise(F.col("line"))
-    raw = raw.where(~unmarked.rlike(r"^[ \t]*$"))
-    body = cluster_by_block(raw, "file_name", "line_no", block_lines)
+    raw = raw.where(~is_blank(unmarked))
+    total = files.agg(F.sum("last_line_no")).first()[0] or 0
+    body = cluster_by_block(raw, "file_name", "line_no", block_lines, total)
     body = body.join(headed, ["file_name", BLOCK_COLUMN]).where(F.col("line_no") > F.col("header_line_no"))
-    body = body.withColumn("text", unmarked).withColumn("cells", csv_cells(F.col("text")))
-    names = F.col("bound_columns")
+    body = body.withColumn("cells", csv_cells(unmarked))
     body = body.select(
         "file_name",
         "shop_code",
         "line_no",
         BLOCK_COLUMN,
+        "in_blocks",
         "line",
         F.size("cells").alias("n_cells"),
-        F.size(names).alias("n_columns"),
-        _cell(F.col("cells"), names, "Item").alias("item"),
-        _cell(F.col("cells"), names, "Date").alias("date_text"),
-        _cell(F.col("cells"), names, "Qty. Sold").alias("qty_text"),
-        _cell(F.col("cells"), names, "Revenue").alias("revenue_text"),
-        _cell(F.col("cells"), names, "Document Number").alias("document_number"),
-        _cell(F.col("cells"), names, "Transaction Type").alias("transaction_type"),
+        "n_columns",
+        *[_cell(name).alias(name) for name in CELL_COLUMNS],
     )
     body = body.withColumns(
         {
@@ -237,10 +264,14 @@ def file_status(body: DataFrame, files: DataFrame) -> DataFrame:
     removed; it is null for rejected files.
     """
     stats = body.groupBy("file_name").agg(
-        F.max("n_cells").alias("max_cells"),
         F.min(F.when(F.col("n_cells") > F.col("n_columns"), F.col("line_no"))).alias("first_wide_line"),
         F.count_if(F.col("sale_date").isNotNull()).cast("bigint").alias("sale_lines"),
     )
+    return _judge_files(files, stats)
+
+
+def _judge_files(files: DataFrame, stats: DataFrame) -> DataFrame:
+    """The audit from header facts and each file's ``first_wide_line`` and ``sale_lines``."""
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     missing = F.filter(required, lambda r: ~F.array_contains(F.col("bound_columns"), r))
     joined = files.join(stats, "file_name", "left")
@@ -340,17 +371,83 @@ def flatten_sales_report(
 
     Returns ``(sales_rows, audit)``.
     """
-    rows, status = _sale_rows(lines, rules, block_lines)
-    return finish_sales_rows(rows), status
+    whole, parts, status = _sale_rows(lines, rules, block_lines)
+    rows = whole.unionByName(parts)
+    repeats = rows.where(F.col("copies") > 1).withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("copies"))))
+    return finish_sales_rows(rows.unionByName(repeats.drop("copy"))), status
 
 
 def _sale_rows(
     lines: DataFrame, rules: list[CategoryRule], block_lines: int = BLOCK_LINES
-) -> tuple[DataFrame, DataFrame]:
-    body, files = body_lines(lines, block_lines)
-    status = file_status(body, files)
-    filled = with_product_heading(accepted_lines(body, status), rules, block_lines)
-    return to_sales_rows(filled), status
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sale rows of accepted files with their number of ``copies``, and the audit.
+
+    Returns ``(whole, parts, audit)``. The lines are moved once, to the task
+    of their block; there they get their product, and equal rows are counted.
+    That settles files of one block: the rows of ``whole`` are distinct. In
+    longer files, ``parts``, the first lines of a block get their product from
+    the blocks before, and equal rows of different blocks are still apart.
+    """
+    body, files = parse_body(lines, block_lines)
+    block = ["file_name", BLOCK_COLUMN]
+    above = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    product = F.struct(
+        classify_product(F.col("item"), rules, F.col("key")).alias("category"),
+        display_name(F.col("item")).alias("product_name"),
+    )
+    body = body.withColumn("key", F.when(F.col("is_heading"), clean_text(F.col("item"))))
+    body = body.withColumn("own", F.when(F.col("is_heading"), product)).drop("key")
+    body = body.withColumn("product", F.last("own", ignorenulls=True).over(above))
+    is_sale = F.col("sale_date").isNotNull()
+    orphan = classify_product(F.lit(None).cast("string"), rules)
+    counted = (
+        body.select(
+            *block,
+            "shop_code",
+            "in_blocks",
+            F.col("product").isNotNull().alias("has_heading"),
+            F.when(F.col("product").isNull(), orphan).otherwise(F.col("product.category")).alias("category"),
+            F.col("product.product_name").alias("product_name"),
+            F.when(is_sale, parse_number(F.col("qty_text"))).alias("qty_sold"),
+            F.when(is_sale, parse_currency(F.col("revenue_text"))).alias("revenue"),
+            F.col("sale_date").alias("date"),
+            F.when(is_sale, F.col("document_number")).alias("document_number"),
+            F.when(is_sale, F.col("transaction_type")).alias("transaction_type"),
+            F.when(F.col("is_heading"), F.col("line_no")).alias("heading_line"),
+            F.when(F.col("n_cells") > F.col("n_columns"), F.col("line_no")).alias("wide_line"),
+        )
+        .groupBy(*block, "shop_code", "in_blocks", "has_heading", *SALE_VALUES)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.max("heading_line").alias("heading_line"),
+            F.min("wide_line").alias("first_wide_line"),
+        )
+    )
+    counted = materialize(counted, "report-rows")
+    stats = counted.groupBy("file_name").agg(
+        F.min("first_wide_line").alias("first_wide_line"),
+        F.sum(F.when(F.col("date").isNotNull(), F.col("copies"))).alias("sale_lines"),
+    )
+    status = materialize(_judge_files(files, stats), "report-status")
+    ok = status.where(F.col("status") == "accepted").select(F.col("source_file").alias("file_name"))
+    sales = counted.where(F.col("date").isNotNull()).join(ok, "file_name", "left_semi")
+    columns = [*SALE_VALUES, F.col("file_name").alias("source_file"), "shop_code", "copies"]
+    whole = sales.where(~F.col("in_blocks")).select(*columns)
+
+    long = counted.where("in_blocks")
+    before = Window.partitionBy("file_name").orderBy(BLOCK_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
+    carried = long.groupBy(*block).agg(F.max("heading_line").alias("last"))
+    carried = carried.select(*block, F.last("last", ignorenulls=True).over(before).alias("heading_line"))
+    headings = long.where(F.col("heading_line").isNotNull()).select(
+        "file_name", "heading_line", F.struct("category", "product_name").alias("carried")
+    )
+    carried = materialize(carried.join(headings, ["file_name", "heading_line"]).drop("heading_line"), "report-headings")
+    parts = sales.where("in_blocks").join(carried, block, "left")
+    inherits = ~F.col("has_heading") & F.col("carried").isNotNull()
+    parts = parts.withColumns(
+        {c: F.when(inherits, F.col(f"carried.{c}")).otherwise(F.col(c)) for c in ("category", "product_name")}
+    )
+    return whole, parts.select(*columns), status
 
 
 def finish_sales_rows(rows: DataFrame) -> DataFrame:
@@ -372,8 +469,8 @@ def combine_sales_reports(
 
     ``block_lines`` is the number of consecutive lines scanned per task in
     the heading fill-down; results do not depend on it."""
-    rows, status = _sale_rows(lines, rules, block_lines)
-    return dedupe_sales(rows), status
+    whole, parts, status = _sale_rows(lines, rules, block_lines)
+    return finish_sales_rows(whole.drop("copies")).unionByName(dedupe_sales(parts.drop("copies"))), status
 
 
 def require_accepted(status: DataFrame) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 BLOCK_LINES = 1 << 16
 BLOCK_COLUMN = "_block"
+TASK_LINES = 1 << 19  # lines in one task of a large table, about
 
 
 def block_of(order: Column, block_lines: int = BLOCK_LINES) -> Column:
@@ -23,15 +24,18 @@ def block_of(order: Column, block_lines: int = BLOCK_LINES) -> Column:
     return F.floor(order / F.lit(block_lines)).cast("bigint")
 
 
-def cluster_by_block(df: DataFrame, group: str, order: str, block_lines: int = BLOCK_LINES) -> DataFrame:
+def cluster_by_block(
+    df: DataFrame, group: str, order: str, block_lines: int = BLOCK_LINES, total_lines: int = 0
+) -> DataFrame:
     """Hash-partition rows by group and block ahead of ``ordered_scan``.
 
     Work placed after it (such as parsing) is spread over all blocks rather
     than done in the reading tasks, and joins on both columns reuse the
     partitioning. The partition count is the session's shuffle partition
-    count and is kept as is, since the work after it is CPU-bound.
+    count, or more if ``total_lines`` need more for tasks of ``TASK_LINES``,
+    and is kept as is, since the work after it is CPU-bound.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total_lines // TASK_LINES))
     return df.withColumn(BLOCK_COLUMN, block_of(F.col(order), block_lines)).repartition(parts, group, BLOCK_COLUMN)
 
 

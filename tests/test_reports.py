@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import reports
-from larder.operators.scan import ordered_scan
+from larder.operators.scan import TASK_LINES, cluster_by_block, ordered_scan
 from tests.test_functions import RULES
 
 LANDED = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -222,3 +222,18 @@ def test_lines_are_dealt_by_file_and_block(spark, capsys):
     shuffle = r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)"
     keys = [keys for columns, keys in re.findall(shuffle, capsys.readouterr().out) if "qty_text" in columns]
     assert keys and all("_block" in k for k in keys), keys
+
+
+def test_tasks_grow_in_number_not_in_size(spark):
+    lines = lines_df(spark, {"SalesbyItemDetail_S000001_2026-02.csv": BASIC})
+    clustered = cluster_by_block(lines, "file_name", "line_no", total_lines=9 * TASK_LINES + 1)
+    assert clustered.rdd.getNumPartitions() == 10
+
+
+def test_equal_rows_and_products_across_blocks(spark):
+    head = ["Item,Type,Date,Document Number,Qty. Sold,Revenue", "Miso Ramen,,,,,"]
+    text = "\n".join([*head, *[",Sale,2/2/2026,D1,2,$3.00"] * 9])
+    lines = lines_df(spark, {"SalesbyItemDetail_S000001_2026-02.csv": text})
+    for size in (2, 3, 100):
+        assert [r.product_name for r in reports.combine_sales_reports(lines, RULES, size)[0].collect()] == ["Miso Ramen"]
+        assert reports.flatten_sales_report(lines, RULES, size)[0].count() == 9
