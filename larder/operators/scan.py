@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 BLOCK_LINES = 1 << 16
 BLOCK_COLUMN = "_block"
-TASK_LINES = 1 << 19  # lines in one task of a large table, about
+TASK_LINES = 1 << 18  # lines in one task of a large table, about
 
 
 def block_of(order: Column, block_lines: int = BLOCK_LINES) -> Column:

@@ -230,6 +230,11 @@ def test_tasks_grow_in_number_not_in_size(spark):
     assert clustered.rdd.getNumPartitions() == 10
 
 
+def test_two_million_lines_are_spread_over_eight_tasks(spark):
+    lines = lines_df(spark, {"SalesbyItemDetail_S000001_2026-02.csv": BASIC})
+    assert cluster_by_block(lines, "file_name", "line_no", total_lines=1 << 21).rdd.getNumPartitions() >= 8
+
+
 def test_equal_rows_and_products_across_blocks(spark):
     head = ["Item,Type,Date,Document Number,Qty. Sold,Revenue", "Miso Ramen,,,,,"]
     text = "\n".join([*head, *[",Sale,2/2/2026,D1,2,$3.00"] * 9])
