@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import period_start
 from larder.functions.parse import QUANTITY_TYPE
 from larder.functions.text import clean_text
-
+from larder.operators.scan import bring_together
 
 
 def _zero():
@@ -85,9 +85,16 @@ def top_products_weekly(sales: DataFrame, n: int = 5) -> DataFrame:
 
 
 def document_totals(sales: DataFrame) -> DataFrame:
+    """Lines, units and revenue per receipt.
+
+    The rows of a receipt are brought together first, so that its distinct
+    products and its sums need one shuffle between them.
+    """
+    receipt = ["shop_code", "document_number"]
+    rows = sales.where(F.col("document_number").isNotNull()).select(*receipt, "product_name", "qty_sold", "revenue", "date")
     return (
-        sales.where(F.col("document_number").isNotNull())
-        .groupBy("shop_code", "document_number")
+        bring_together(rows, *receipt)
+        .groupBy(*receipt)
         .agg(
             F.count(F.lit(1)).alias("sale_lines"),
             F.count_distinct("product_name").alias("products"),

@@ -39,6 +39,16 @@ def cluster_by_block(
     return df.withColumn(BLOCK_COLUMN, block_of(F.col(order), block_lines)).repartition(parts, group, BLOCK_COLUMN)
 
 
+def bring_together(df: DataFrame, *keys: str, task_rows: int = TASK_LINES) -> DataFrame:
+    """Hash-partition rows by ``keys``, about ``task_rows`` to a task however many there are.
+
+    Aggregates over these keys and any further ones need no other shuffle.
+    The rows are counted first, so ``df`` should be cheap to read twice.
+    """
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // task_rows))
+    return df.repartition(parts, *keys)
+
+
 def ordered_scan(
     df: DataFrame,
     group: str,

@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from larder.operators import sales as ops
+from larder.operators.scan import bring_together
 from larder.plans import inventory, sales
 from tests.compare import assert_same_rows
 from larder.plans import inventory_sql
@@ -46,3 +48,15 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
         assert_same_rows(inventory.intervals(spark, folder), folder, inventory_sql.STOCK_CONSUMPTION_SQL)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_rows_of_a_receipt_are_shuffled_once(spark):
+    schema = "shop_code string, document_number string, product_name string, qty_sold decimal(18,4), revenue decimal(18,4), date date"
+    rows = spark.createDataFrame([("S1", "D1", "Soup", None, None, None), ("S1", "D1", "Tea", None, None, None)], schema)
+    assert plan_text(ops.document_totals(rows)).count("Exchange") == 1
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        assert bring_together(rows, "shop_code", task_rows=1).rdd.getNumPartitions() == 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
