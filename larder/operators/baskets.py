@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import clean_text
 from larder.operators.joins import materialize
+from larder.operators.scan import bring_together
 
 RECEIPT = ["shop_code", "document_number"]
 BLOCK_ROWS = 1 << 16  # products on receipts that are compared at once, about
@@ -29,7 +30,8 @@ PAIRS = "shop_code string, product_a string, product_b string, documents long"
 def receipt_products(sales: DataFrame) -> DataFrame:
     """The distinct products of every receipt; lines without a document or product are left out."""
     known = sales.where(F.col("document_number").isNotNull() & F.col("product_name").isNotNull())
-    return known.select(*RECEIPT, clean_text(F.col("product_name")).alias("product")).distinct()
+    rows = known.select(*RECEIPT, clean_text(F.col("product_name")).alias("product"))
+    return bring_together(rows, *RECEIPT).distinct()
 
 
 def _shared_receipts(rows: pd.DataFrame) -> pd.DataFrame:

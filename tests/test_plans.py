@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from larder.operators import baskets
 from larder.operators import sales as ops
 from larder.operators.scan import bring_together
 from larder.plans import inventory, sales
@@ -54,6 +55,7 @@ def test_rows_of_a_receipt_are_shuffled_once(spark):
     schema = "shop_code string, document_number string, product_name string, qty_sold decimal(18,4), revenue decimal(18,4), date date"
     rows = spark.createDataFrame([("S1", "D1", "Soup", None, None, None), ("S1", "D1", "Tea", None, None, None)], schema)
     assert plan_text(ops.document_totals(rows)).count("Exchange") == 1
+    assert plan_text(baskets.receipt_products(rows).groupBy(*baskets.RECEIPT).count()).count("Exchange") == 1
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
