@@ -105,7 +105,7 @@ def report_unparsed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.duplicate_sale_lines(flatten_sales_report(spark, folder))
+    return reports.duplicate_sale_lines(lines(spark, folder), rules(spark, folder))
 
 
 def overlapping_exports(spark: SparkSession, folder: str) -> DataFrame:

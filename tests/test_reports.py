@@ -242,3 +242,13 @@ def test_equal_rows_and_products_across_blocks(spark):
     for size in (2, 3, 100):
         assert [r.product_name for r in reports.combine_sales_reports(lines, RULES, size)[0].collect()] == ["Miso Ramen"]
         assert reports.flatten_sales_report(lines, RULES, size)[0].count() == 9
+
+
+def test_only_products_of_several_blocks_are_put_together_again(spark):
+    head = ["Item,Type,Date,Document Number,Qty. Sold,Revenue", "Miso Ramen,,,,,"]
+    text = "\n".join([*head, *[",Sale,2/2/2026,D1,2,$3.00"] * 9, "Gyoza,,,,,", *[",Sale,2/2/2026,D1,2,$3.00"] * 2])
+    lines = lines_df(spark, {"SalesbyItemDetail_S000001_2026-02.csv": text})
+    for size in (2, 3, 12, 100):
+        repeats = reports.duplicate_sale_lines(lines, RULES, size)
+        assert repeats._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+        assert {r.product_name: r.copies for r in repeats.collect()} == {"Miso Ramen": 9, "Gyoza": 2}
