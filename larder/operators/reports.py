@@ -566,14 +566,19 @@ def duplicate_sale_lines(lines: DataFrame, rules: list[CategoryRule], block_line
 def overlapping_exports(sales: DataFrame) -> DataFrame:
     """Pairs of exports of one shop that hold the same sales rows.
 
+    Only sales of days that several exports of the shop cover are compared.
     Each distinct row content (all columns but the file) is mapped to the set
     of files holding it; identical file sets are counted together before
     pairs are formed, so pairs are emitted per distinct file set, never per
     row.
     """
-    content = [c for c in SALES_COLUMNS if c != "source_file"]
+    day = ["shop_code", "date"]
+    covered = sales.select(*day, "source_file").distinct().groupBy(*day).agg(F.count("*").alias("files"))
+    covered = materialize(covered.where(F.col("files") >= 2).select(*day), "covered-days")
+    content = ["shop_code", *SALE_VALUES]  # the calendar parts follow from the date
     sets = (
-        sales.groupBy(*content)
+        sales.join(covered, day, "left_semi")
+        .groupBy(*content)
         .agg(F.array_sort(F.collect_set("source_file")).alias("files"))
         .where(F.size("files") >= 2)
         .groupBy("shop_code", "files")

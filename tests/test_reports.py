@@ -252,3 +252,15 @@ def test_only_products_of_several_blocks_are_put_together_again(spark):
         repeats = reports.duplicate_sale_lines(lines, RULES, size)
         assert repeats._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
         assert {r.product_name: r.copies for r in repeats.collect()} == {"Miso Ramen": 9, "Gyoza": 2}
+
+
+def test_only_days_of_several_exports_are_compared(spark):
+    lines = lines_df(spark, {"SalesbyItemDetail_S000001_2026-02.csv": BASIC})
+    sales = reports.finish_sales_rows(
+        lines.selectExpr(
+            "'Other' category", "line product_name", "1.0 qty_sold", "2.0 revenue", "date'2026-02-02' date",
+            "'D1' document_number", "'Sale' transaction_type", "file_name source_file", "shop_code",
+        )
+    )
+    plan = reports.overlapping_exports(sales)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.rindex("collect_set(source_file") < plan.index("LeftSemi")
